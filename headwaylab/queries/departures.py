@@ -82,3 +82,27 @@ def departures_to_payment_schedule(spark: SparkSession, tables_dir: str) -> Data
     written = spark.read.parquet(f"{out}/headway_summary")
     roster = read_table(spark, tables_dir, "route_roster")
     return ps.write_round(spark, ps.departures_round(written, roster), out).payment_info
+
+
+def stream_departures_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming ingest of the departures uploads into a table keyed by id.
+
+    Runs the stream over all available uploads, checkpointing progress, and
+    returns the current table.
+    """
+    from headwaylab.streaming import read_current_departures, run_latest_versions_stream
+
+    run = new_run_dir(spark, "stream_departures")
+    source = f"{tables_dir.rstrip('/')}/departures.parquet"
+    run_latest_versions_stream(spark, source, f"{run}/store", f"{run}/checkpoint")
+    return read_current_departures(spark, f"{run}/store")
+
+
+def stream_headway_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming headway summary kept current as uploads arrive."""
+    from headwaylab.streaming import read_current_summary, run_summary_stream
+
+    run = new_run_dir(spark, "stream_summary")
+    source = f"{tables_dir.rstrip('/')}/departures.parquet"
+    run_summary_stream(spark, source, f"{run}/store", f"{run}/checkpoint")
+    return read_current_summary(spark, f"{run}/store")
