@@ -44,7 +44,11 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "pos") -> Da
     row count of the partitions before it plus its place in its partition.
     Only one row per partition reaches the small offsets table.
     """
-    parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    from headwaylab.session import shared_dir
+
+    spark = df.sparkSession
+    shared_dir(spark)
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
     ranged = df.repartitionByRange(int(parts), *order).sortWithinPartitions(*order)
     ranged = ranged.checkpoint(eager=True)
     ids = ranged.withColumn("_mid", F.monotonically_increasing_id()).withColumn(

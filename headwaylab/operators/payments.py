@@ -39,10 +39,13 @@ def pool_routes(route_hourly: DataFrame, key: Sequence[str], fare_col: str = "ro
 
     ``mean_oaf`` and ``p75_oaf`` are null as soon as one member is null.
     With ``fare_list`` each member's fare is the largest number in its
-    hyphen-separated fare text.
+    hyphen-separated fare text.  Rows are hash-partitioned on the key alone,
+    which serves both this grouping and the per-key target window that
+    follows, so the hourly rows shuffle once.  A key holds one route's
+    window hours, so no partition can grow with a busy route.
     """
     fare = max_listed_fare(fare_col) if fare_list else F.col(fare_col)
-    rows = route_hourly.withColumn("_fare", fare)
+    rows = route_hourly.repartition(*key).withColumn("_fare", fare)
     return rows.groupBy(*key, "hour").agg(
         strict_mean("mean_oaf").alias("mean_oaf"),
         strict_mean("p75_oaf").alias("p75_oaf"),
