@@ -13,6 +13,7 @@ from headwaylab.plans import payment_schedule as ps
 from headwaylab.plans import randomisation as rnd
 from headwaylab.session import new_run_dir
 from headwaylab.sources import read_table, tables
+from headwaylab.sources.tables import read_phase_table
 
 # Defaults of the listed-strata draw: the first enrolment phase and the two
 # largest strata letters.
@@ -23,10 +24,7 @@ DEFAULT_LISTED_STRATA = ("A", "B")
 def enrolled_for_phases(spark: SparkSession, tables_dir: str,
                         phases: Sequence[str] = (DEFAULT_PHASE,)) -> DataFrame:
     """Enrolment rows of the chosen phases only, repeats kept."""
-    enrolled = read_table(spark, tables_dir, "enrolled_stages")
-    if not phases:
-        return enrolled.where(F.lit(False))
-    return enrolled.where(F.col("phase").isin(*phases))
+    return read_phase_table(spark, tables_dir, "enrolled_stages", list(phases))
 
 
 def treatment_assignment(spark: SparkSession, tables_dir: str, seed: int = asg.STUDY_SEED) -> DataFrame:

@@ -58,3 +58,39 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``, from the file system's summary."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hadoop_path).getLength())
+
+
+def size_shuffles(spark: SparkSession, total_input_bytes: int,
+                  partition_bytes: int = 128 * 1024 * 1024, expansion: float = 3.0,
+                  max_partitions: int = 200_000) -> int:
+    """Size shuffles for an input of ``total_input_bytes`` and apply the settings.
+
+    Compressed columnar input grows when decoded into shuffle rows, so the
+    initial partition count assumes ``expansion`` times the input size at
+    ``partition_bytes`` per partition; adaptive execution then merges small
+    partitions back to ``partition_bytes`` and splits skewed join partitions.
+    Returns the initial partition count.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    wanted = int(total_input_bytes * expansion // partition_bytes) + 1
+    partitions = max(2 * cores, min(wanted, max_partitions))
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return partitions

@@ -8,6 +8,7 @@ file with a drifting type fails at read time instead of deep in a job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -82,3 +83,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables at once, in the order named."""
     return [read_table(spark, tables_dir, n) for n in names]
+
+
+def read_phase_table(spark: SparkSession, root: str, name: str, phases: list[str]) -> DataFrame:
+    """Rows of one input table for the chosen study phases only.
+
+    ``<root>/<name>.parquet`` may be a single table with a ``phase`` column
+    or a folder partitioned into ``phase=<value>`` subfolders; either way the
+    filter on ``phase`` reaches the scan (partition pruning for the folder
+    layout, a pushed filter otherwise).  An empty list gives no rows.
+    """
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    schema = SCHEMAS.get(name)
+    if schema is not None:
+        df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    if not phases:
+        return df.where(F.lit(False))
+    return df.where(F.col("phase").isin(*phases))

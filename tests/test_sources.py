@@ -42,3 +42,17 @@ def test_study_store_replaces_only_the_rerun_round(spark):
     assert first == again
     two = read_round_table(spark, store, "payment_info", "two_sheet").drop("round")
     assert two.count() == first[("two_sheet", "payment_info")] and "route_code" in two.columns
+
+
+def test_phase_table_prunes_partitions(spark):
+    from headwaylab.sources.tables import read_phase_table
+
+    root = tempfile.mkdtemp(prefix="phases-")
+    enrolled = read_table(spark, data_dir("sf0.01"), "enrolled_stages")
+    enrolled.write.partitionBy("phase").parquet(f"{root}/enrolled_stages.parquet")
+    got = read_phase_table(spark, root, "enrolled_stages", ["phase5"])
+    assert got.columns == enrolled.columns
+    assert got.count() == enrolled.where("phase = 'phase5'").count()
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(phase" in plan
+    assert read_phase_table(spark, data_dir("sf0.01"), "enrolled_stages", []).count() == 0
