@@ -42,6 +42,11 @@ def latest_versions(departures: DataFrame) -> DataFrame:
     )
 
 
+def standard_route_code(code):
+    """Route code trimmed, lower-cased, hyphens made underscores; empty is null."""
+    return F.nullif(normalise_route_code(code, trim=True), F.lit(""))
+
+
 def standardise(latest: DataFrame) -> DataFrame:
     """Cleaned columns of current departures, before the quarantine split.
 
@@ -49,7 +54,7 @@ def standardise(latest: DataFrame) -> DataFrame:
     branch code comes from the start of the trimmed stage label (null when
     absent); passenger counts outside 0..14 become null.
     """
-    code = F.nullif(normalise_route_code("route_code", trim=True), F.lit(""))
+    code = standard_route_code(F.col("route_code"))
     pax = F.col("passengers")
     return latest.select(
         "departure_id", "park_name",
