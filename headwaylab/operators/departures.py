@@ -75,6 +75,14 @@ def split_usable(standardised: DataFrame) -> tuple[DataFrame, DataFrame]:
     return usable, quarantined
 
 
+def with_status(standardised: DataFrame) -> DataFrame:
+    """Tag each row ``clean`` or ``quarantine`` (no usable route code)."""
+    usable = F.col("route_code").isNotNull()
+    return standardised.withColumn(
+        "status", F.when(usable, F.lit("clean")).otherwise(F.lit("quarantine"))
+    )
+
+
 def headway_gaps(usable: DataFrame, slice_minutes: int = SLICE_MINUTES) -> DataFrame:
     """Minutes since the previous departure of the same route on the same day.
 

@@ -15,6 +15,7 @@ upstream work is not repeated and a lost executor only recomputes one step.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -169,8 +170,12 @@ def write_round(spark: SparkSession, built: tuple[RoundTables, Layout], out_dir:
             df.write.mode("overwrite").parquet(path)
         return reader(path) if reader is not None else spark.read.parquet(path)
 
-    route_hourly = write(tables.route_hourly, "route_hourly")
-    merged = write(merged_from_route_hourly(route_hourly, layout, capacity), "merged_hourly")
-    payment = write(payments_from_merged(merged, layout), "payment_info")
-    stages = write(tables.stage_strata, "stage_strata")
+    # The stage list does not depend on the other three tables, so its job
+    # runs alongside theirs.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        stages_job = pool.submit(write, tables.stage_strata, "stage_strata")
+        route_hourly = write(tables.route_hourly, "route_hourly")
+        merged = write(merged_from_route_hourly(route_hourly, layout, capacity), "merged_hourly")
+        payment = write(payments_from_merged(merged, layout), "payment_info")
+        stages = stages_job.result()
     return RoundTables(route_hourly, merged, payment, stages)

@@ -24,15 +24,14 @@ def departures_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame
 def departures_ingest_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current departures with standard codes; rows without a route quarantined.
 
-    Writes the clean table and the quarantine table and returns the clean
-    table as written.
+    One pass writes both tables: rows are written once, partitioned by
+    status, so ``<run>/departures/status=clean`` is the clean table and
+    ``status=quarantine`` the quarantine table.  Returns the clean table.
     """
     latest = dep.latest_versions(read_table(spark, tables_dir, "departures"))
-    usable, quarantined = dep.split_usable(dep.standardise(latest))
-    out = new_run_dir(spark, "departures_ingest")
-    quarantined.write.mode("overwrite").parquet(f"{out}/quarantine")
-    usable.select(*dep.CLEAN_COLUMNS).write.mode("overwrite").parquet(f"{out}/departures_clean")
-    return spark.read.parquet(f"{out}/departures_clean")
+    out = f"{new_run_dir(spark, 'departures_ingest')}/departures"
+    dep.with_status(dep.standardise(latest)).write.partitionBy("status").parquet(out)
+    return spark.read.parquet(f"{out}/status=clean").select(*dep.CLEAN_COLUMNS)
 
 
 def departure_headway_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
