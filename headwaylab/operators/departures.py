@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headwaylab.functions import branch_code, normalise_route_code
+from headwaylab.operators.quantiles import exact_quantiles
 
 # Largest boarded count a minibus can carry; other counts are junk.
 MAX_PASSENGERS = 14
@@ -122,23 +123,17 @@ def headway_gaps(usable: DataFrame, slice_minutes: int = SLICE_MINUTES) -> DataF
 def headway_summary(gaps: DataFrame) -> DataFrame:
     """Count, mean, quartiles and IQR of headways per route and hour of day.
 
-    Quartiles interpolate linearly between sorted values.  Spark's exact
-    percentile keeps one count per distinct value and combines partial
-    results, so a busy route-hour costs memory in its distinct headways,
-    not its rows.
+    Quartiles interpolate linearly between sorted values and are exact.
+    They come from :func:`headwaylab.operators.quantiles.exact_quantiles`,
+    which never holds a whole route-hour in one task, so a trunk route's
+    busiest hour costs no more memory than any other.
     """
-    agg = gaps.groupBy("route_code", F.col("hour").alias("hr")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("headway_min").alias("mean"),
-        F.percentile("headway_min", QUARTILES).alias("_q"),
-    )
-    q = F.col("_q")
-    return agg.select(
+    g = gaps.select("route_code", F.col("hour").alias("hr"), "headway_min")
+    q = exact_quantiles(g, ["route_code", "hr"], "headway_min", QUARTILES, ["p25", "p50", "p75"], mean="mean")
+    return q.select(
         "route_code", "hr", "n", "mean",
-        (F.get(q, 2) - F.get(q, 0)).alias("iqr"),
-        F.get(q, 0).alias("p25"),
-        F.get(q, 1).alias("p50"),
-        F.get(q, 2).alias("p75"),
+        (F.col("p75") - F.col("p25")).alias("iqr"),
+        "p25", "p50", "p75",
     )
 
 
