@@ -105,3 +105,35 @@ def stream_headway_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = f"{tables_dir.rstrip('/')}/departures.parquet"
     run_summary_stream(spark, source, f"{run}/store", f"{run}/checkpoint")
     return read_current_summary(spark, f"{run}/store")
+
+
+def headway_summary_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Computed against delivered hourly headway summary, per route and hour.
+
+    The payment job prices routes from the delivered summary; this report
+    shows, for every route-hour present in either, the counts, means and
+    75th percentiles of both and their differences, so stale or partial
+    deliveries stand out before targets are set.
+    """
+    computed = dep.headway_summary(dep.headway_gaps(_usable(spark, tables_dir)))
+    delivered = read_table(spark, tables_dir, "headway_stats").distinct()
+    c = computed.select(
+        "route_code", "hr", F.col("n").alias("n_computed"), F.col("mean").alias("mean_computed"),
+        F.col("p75").alias("p75_computed"), F.lit(True).alias("_c"),
+    )
+    d = delivered.select(
+        "route_code", "hr", F.col("n").alias("n_delivered"), F.col("mean").alias("mean_delivered"),
+        F.col("p75").alias("p75_delivered"), F.lit(True).alias("_d"),
+    )
+    both = c.join(d, ["route_code", "hr"], "full")
+    coverage = (
+        F.when(F.col("_c") & F.col("_d"), F.lit("both"))
+        .when(F.col("_c"), F.lit("departures_only"))
+        .otherwise(F.lit("summary_only"))
+    )
+    return both.select(
+        "route_code", "hr", coverage.alias("coverage"),
+        "n_computed", "n_delivered",
+        "mean_computed", "mean_delivered", (F.col("mean_computed") - F.col("mean_delivered")).alias("mean_diff"),
+        "p75_computed", "p75_delivered", (F.col("p75_computed") - F.col("p75_delivered")).alias("p75_diff"),
+    )

@@ -91,4 +91,14 @@ _PAYMENT_FROM_SUMMARY = payments_sql.SINGLE_CHAIN.replace(
 DEPARTURES_TO_PAYMENT_SCHEDULE_SQL = _PAYMENT_FROM_SUMMARY + "\nSELECT * FROM payment_info"
 STREAM_DEPARTURES_LATEST_SQL = DEPARTURES_LATEST_VERSION_SQL
 STREAM_HEADWAY_SUMMARY_SQL = DEPARTURE_HEADWAY_SUMMARY_SQL
-del q
+
+HEADWAY_SUMMARY_DRIFT_SQL = "WITH " + SUMMARY_CTE + """,
+delivered AS (SELECT DISTINCT route_code, hr, n, mean, p75 FROM headway_stats)
+SELECT COALESCE(c.route_code, d.route_code) AS route_code, COALESCE(c.hr, d.hr) AS hr,
+       CASE WHEN c.route_code IS NOT NULL AND d.route_code IS NOT NULL THEN 'both'
+            WHEN c.route_code IS NOT NULL THEN 'departures_only' ELSE 'summary_only' END AS coverage,
+       c.n AS n_computed, d.n AS n_delivered,
+       c.mean AS mean_computed, d.mean AS mean_delivered, c.mean - d.mean AS mean_diff,
+       c.p75 AS p75_computed, d.p75 AS p75_delivered, c.p75 - d.p75 AS p75_diff
+FROM summary c FULL JOIN delivered d ON c.route_code = d.route_code AND c.hr = d.hr
+"""
