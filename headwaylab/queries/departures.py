@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from headwaylab.operators import departures as dep
 from headwaylab.plans import payment_schedule as ps
-from headwaylab.session import new_run_dir
+from headwaylab.session import new_run_dir, output_dir
 from headwaylab.sources import read_table
 
 
@@ -29,8 +29,8 @@ def departures_ingest_validate(spark: SparkSession, tables_dir: str) -> DataFram
     ``status=quarantine`` the quarantine table.  Returns the clean table.
     """
     latest = dep.latest_versions(read_table(spark, tables_dir, "departures"))
-    out = f"{new_run_dir(spark, 'departures_ingest')}/departures"
-    dep.with_status(dep.standardise(latest)).write.partitionBy("status").parquet(out)
+    out = f"{output_dir(spark, 'departures_ingest', tables_dir)}/departures"
+    dep.with_status(dep.standardise(latest)).write.mode("overwrite").partitionBy("status").parquet(out)
     return spark.read.parquet(f"{out}/status=clean").select(*dep.CLEAN_COLUMNS)
 
 
@@ -75,7 +75,7 @@ def departures_to_payment_schedule(spark: SparkSession, tables_dir: str) -> Data
     Writes the computed headway summary, then the four study tables, and
     returns the payment table as written.
     """
-    out = new_run_dir(spark, "departures_payments")
+    out = output_dir(spark, "departures_payments", tables_dir)
     summary = dep.headway_summary(dep.headway_gaps(_usable(spark, tables_dir)))
     summary.write.mode("overwrite").parquet(f"{out}/headway_summary")
     written = spark.read.parquet(f"{out}/headway_summary")

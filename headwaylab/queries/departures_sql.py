@@ -5,7 +5,6 @@ the Spark job splits into time slices.
 """
 
 from headwaylab.queries import payments_sql
-from headwaylab.queries import sqlparts as q
 
 LATEST_CTE = """
 latest AS (

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headwaylab.functions import read_number
 from headwaylab.operators import audits
 from headwaylab.operators import headways as hw
 from headwaylab.operators import payments as pay
@@ -14,7 +13,7 @@ from headwaylab.operators import roster as ro
 from headwaylab.operators.common import ordered_text, strict_mean
 from headwaylab.plans import payment_schedule as ps
 from headwaylab.plans.study_outputs import store_row_counts, write_study_round
-from headwaylab.session import new_run_dir, shared_dir
+from headwaylab.session import new_run_dir, output_dir
 from headwaylab.sources import read_table, tables
 from headwaylab.sources.text import read_delimited, write_delimited
 
@@ -48,7 +47,7 @@ def merged_hourly_single_sheet(spark: SparkSession, tables_dir: str) -> DataFram
 
 def payment_schedule_single_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole earlier-round job; writes the four study tables and returns payments."""
-    out = ps.write_round(spark, _single(spark, tables_dir), new_run_dir(spark, "single_sheet"))
+    out = ps.write_round(spark, _single(spark, tables_dir), output_dir(spark, "single_sheet", tables_dir))
     return out.payment_info
 
 
@@ -69,7 +68,7 @@ def merged_hourly_two_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payment_schedule_two_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole later-round job; writes the four study tables and returns payments."""
-    out = ps.write_round(spark, _two(spark, tables_dir), new_run_dir(spark, "two_sheet"))
+    out = ps.write_round(spark, _two(spark, tables_dir), output_dir(spark, "two_sheet", tables_dir))
     return out.payment_info
 
 
@@ -85,8 +84,7 @@ def study_outputs_write(spark: SparkSession, tables_dir: str, store: str | None
     Rerunning replaces only the rerun round's partitions.
     """
     if store is None:
-        tag = re.sub(r"[^0-9A-Za-z]+", "_", tables_dir.rstrip("/")).strip("_")
-        store = f"{shared_dir(spark)}/study_outputs/{tag}"
+        store = output_dir(spark, "study_outputs", tables_dir)
     write_study_round(spark, _single(spark, tables_dir), store, "single_sheet")
     write_study_round(spark, _two(spark, tables_dir), store, "two_sheet")
     return store_row_counts(spark, store, list(ROUND_NAMES))
@@ -142,8 +140,6 @@ def group_mean_skip_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def max_fare_by_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Highest readable fare and number of routes per stage."""
-    from headwaylab.functions import read_number
-
     roster = read_table(spark, tables_dir, "route_roster")
     return roster.groupBy("branch_code").agg(
         F.count_distinct("route_code").alias("routes"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -94,3 +95,13 @@ def size_shuffles(spark: SparkSession, total_input_bytes: int,
     for key, value in settings.items():
         spark.conf.set(key, value)
     return partitions
+
+
+def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The fixed output folder of ``job`` for the input in ``tables_dir``.
+
+    Rerunning the job on the same input writes to the same folder, so its
+    tables replace the earlier run's.
+    """
+    tag = re.sub(r"[^0-9A-Za-z]+", "_", tables_dir.rstrip("/")).strip("_")
+    return f"{shared_dir(spark)}/{job}/{tag}"

@@ -1,6 +1,5 @@
 """Properties of the stratified draw; all units here are made up for the tests."""
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 

@@ -1,7 +1,6 @@
 """Column expressions on small made-up values, including odd ones."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from headwaylab import functions as fn
 

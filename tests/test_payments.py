@@ -4,7 +4,6 @@ All parks, stages, routes and statistics here are made up for the tests.
 """
 
 import pytest
-from pyspark.sql import functions as F
 
 from headwaylab.plans import payment_schedule as ps
 from headwaylab.sources.tables import SCHEMAS

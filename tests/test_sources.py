@@ -2,7 +2,6 @@
 
 import tempfile
 
-from pyspark.sql import functions as F
 
 from headwaylab.plans import payment_schedule as ps
 from headwaylab.plans.study_outputs import read_round_table, store_row_counts, write_study_round
