@@ -72,17 +72,19 @@ def clean_column_names(headers: list[str]) -> list[str]:
     """Unique lower snake case names for spreadsheet headers.
 
     Lower-cases each header, turns each run of characters other than letters
-    and digits into one underscore, trims underscores at both ends, and
-    suffixes repeats with ``_2``, ``_3`` in order of appearance.
+    and digits (in any script) into one underscore, trims underscores at
+    both ends, and suffixes repeats with ``_2``, ``_3`` in order of
+    appearance, skipping suffixes already taken.
     """
     out: list[str] = []
-    seen: dict[str, int] = {}
+    taken: set[str] = set()
+    repeats: dict[str, int] = {}
     for header in headers:
-        name = re.sub(r"[^0-9a-z]+", "_", header.lower()).strip("_")
-        if name in seen:
-            seen[name] += 1
-            name = f"{name}_{seen[name]}"
-        else:
-            seen[name] = 1
+        base = re.sub(r"[\W_]+", "_", header.lower()).strip("_")
+        name = base
+        while name in taken:
+            repeats[base] = repeats.get(base, 1) + 1
+            name = f"{base}_{repeats[base]}"
+        taken.add(name)
         out.append(name)
     return out

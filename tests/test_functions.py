@@ -96,6 +96,10 @@ def test_hour_label(spark):
     assert [r[0] for r in df.select(fn.hour_label("x")).collect()] == ["9:00", "13:00", "0:00", None]
 
 
+def test_clean_column_names_keeps_letters_of_any_script_and_stays_unique():
+    assert fn.clean_column_names(["Début (km)", "a", "a", "a_2", "A"]) == ["début_km", "a", "a_2", "a_2_2", "a_3"]
+
+
 def test_clean_column_names():
     headers = ["Taxi park", "Final-ish decision (for stage meetings)", "Route code", "route_code",
                "Route  code!", "__x__", "Census route ID"]
