@@ -1,4 +1,4 @@
-"""Column expressions for cleaning roster and survey text.
+"""Column expressions for cleaning roster and field-sheet text.
 
 Each helper takes and returns a :class:`pyspark.sql.Column`, so it composes
 inside ``select``/``withColumns`` and stays inside whole-stage code generation.

@@ -1,4 +1,4 @@
-"""Reference SQL for the cleaning jobs of :mod:`headwaylab.queries.cleaning`."""
+"""Check SQL for the cleaning jobs of :mod:`headwaylab.queries.cleaning`."""
 
 from headwaylab.queries import sqlparts as q
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the departure jobs of :mod:`headwaylab.queries.departures`.
+"""Check SQL for the departure jobs of :mod:`headwaylab.queries.departures`.
 
 Gaps are computed here with one window per route and day, the direct form
 the Spark job splits into time slices.

@@ -1,7 +1,7 @@
-"""Reference SQL for the payment-schedule jobs of :mod:`headwaylab.queries.payments`.
+"""Check SQL for the payment-schedule jobs of :mod:`headwaylab.queries.payments`.
 
 Written as CTE chains: prepared rosters, window hours, pooled hours with
-targets and seats, payments.  Each reference query selects from the chain.
+targets and seats, payments.  Each check query selects from the chain.
 """
 
 from headwaylab.queries import sqlparts as q

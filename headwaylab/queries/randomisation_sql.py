@@ -1,7 +1,7 @@
-"""Reference SQL for the randomisation jobs of :mod:`headwaylab.queries.randomisation`.
+"""Check SQL for the randomisation jobs of :mod:`headwaylab.queries.randomisation`.
 
-The reference ranks every unit of a stratum in one window ordered by its
-draw; the Spark job ranks within hash buckets instead and must agree.
+The SQL ranks every unit of a stratum in one window ordered by its draw;
+the Spark job ranks within hash buckets instead and must agree.
 """
 
 from headwaylab.operators.assignment import STUDY_SEED

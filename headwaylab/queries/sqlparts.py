@@ -1,6 +1,6 @@
-"""SQL text fragments shared by the reference queries of the jobs.
+"""SQL text fragments shared by the check queries of the jobs.
 
-The reference queries restate each job's result in plain SQL over the study
+The check queries restate each job's result in plain SQL over the study
 tables (registered as views under their table names), written the direct
 way: whole-group windows, exact quantiles, no bucketing.  Tests run them in
 DuckDB and compare with the Spark jobs.
