@@ -70,8 +70,8 @@ def input_bytes(spark: SparkSession, path: str) -> int:
 
 
 def size_shuffles(spark: SparkSession, total_input_bytes: int,
-                  partition_bytes: int = 128 * 1024 * 1024, expansion: float = 3.0,
-                  max_partitions: int = 200_000) -> int:
+                  partition_bytes: int = 256 * 1024 * 1024, expansion: float = 3.0,
+                  max_partitions: int = 500_000) -> int:
     """Size shuffles for an input of ``total_input_bytes`` and apply the settings.
 
     Compressed columnar input grows when decoded into shuffle rows, so the
