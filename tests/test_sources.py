@@ -55,3 +55,17 @@ def test_phase_table_prunes_partitions(spark):
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(phase" in plan
     assert read_phase_table(spark, data_dir("sf0.01"), "enrolled_stages", []).count() == 0
+
+
+def test_spreadsheet_export_with_bom_and_unnamed_last_column(spark):
+    from pyspark.sql import types as T
+
+    folder = tempfile.mkdtemp(prefix="sheet-")
+    # Made-up export: byte-order mark, a quoted comma, an escaped quote and an
+    # empty unnamed last column on every line.
+    with open(f"{folder}/x.csv", "wb") as fh:
+        fh.write(b'\xef\xbb\xbfroute_id,route_name,hour,\n"a,1",Name One,9,\nb,"Two ""x""",NA,\n')
+    schema = T.StructType([T.StructField("route_id", T.StringType()), T.StructField("route_name", T.StringType()),
+                           T.StructField("hour", T.IntegerType())])
+    rows = read_delimited(spark, f"{folder}/x.csv", schema, unnamed_trailing=1).collect()
+    assert [tuple(r) for r in rows] == [("a,1", "Name One", 9), ("b", 'Two "x"', None)]
