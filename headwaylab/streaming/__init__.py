@@ -1,6 +1,7 @@
 """Structured Streaming jobs over departure uploads."""
 
 from headwaylab.streaming.departures import (
+    compact_departures,
     read_current_departures,
     read_current_summary,
     run_latest_versions_stream,
@@ -8,6 +9,7 @@ from headwaylab.streaming.departures import (
 )
 
 __all__ = [
+    "compact_departures",
     "read_current_departures",
     "read_current_summary",
     "run_latest_versions_stream",
