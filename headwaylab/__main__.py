@@ -1,11 +1,13 @@
 """Run one job from the command line.
 
     python -m headwaylab list
-    python -m headwaylab <job> <tables_dir> <output_path> [--csv] [--cores N]
+    python -m headwaylab <job> <tables_dir> <output_path> [--csv] [--cores N] [--size-shuffles]
 
 The job reads ``<tables_dir>/<table>.parquet`` and its result is written to
 ``<output_path>`` as parquet (or delimited text with ``--csv``).  Without a
-running cluster a local session with ``--cores`` threads is used.
+running cluster a local session with ``--cores`` threads is used.  With
+``--size-shuffles`` shuffle and split sizes are set from the input's size
+first (see :func:`headwaylab.session.size_shuffles`).
 """
 
 from __future__ import annotations
@@ -40,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output_path", nargs="?")
     parser.add_argument("--csv", action="store_true")
     parser.add_argument("--cores", type=int, default=8)
+    parser.add_argument("--size-shuffles", action="store_true")
     args = parser.parse_args(argv)
     catalogue = jobs()
     if args.job == "list":
@@ -52,11 +55,13 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
-    from headwaylab.session import local_session
+    from headwaylab.session import input_bytes, local_session, size_shuffles
     from headwaylab.sources import write_delimited
 
     active = SparkSession.getActiveSession()
     spark = active if active is not None else local_session(args.cores)
+    if args.size_shuffles:
+        size_shuffles(spark, input_bytes(spark, args.tables_dir))
     result = catalogue[args.job](spark, args.tables_dir)
     if args.csv:
         write_delimited(result, args.output_path)
