@@ -179,3 +179,28 @@ def test_two_sheet_override_and_fare_list(spark):
     assert (p.paid_seats, p.tstart, p.tend) == (8, "14:00", "18:00")
     stages = tables.stage_strata.collect()
     assert [(x.branch_code, x.strata) for x in stages] == [("15", "F"), ("16", None)]
+
+
+def test_conflicting_stage_rows_repeat_routes_and_are_reported(spark):
+    from headwaylab.operators import roster as ro
+
+    stage_rows = [
+        ("Park One", "21", "Gamma", "C", "Working with", "21A", "q1", "9am-1pm"),
+        ("Park One", "21", "Gamma", "C", "Working with", "21B", "q2", "2pm-6pm"),
+        ("Park One", "22", "Delta", "C", "Working with", "22A", "q1", "9am-1pm"),
+        ("Park One", "22", "Delta", "C", "Working with", "22B", "q2", "9am-1pm"),
+    ]
+    route_rows = [
+        ("Park One", "Gamma", "21", "21A", "S21", "GAM-X", "Gamma x", "3000", "include", None, 1.0),
+        ("Park One", "Delta", "22", "22A", "S22", "DEL-X", "Delta x", "3000", "include", None, 1.0),
+    ]
+    stages = spark.createDataFrame(stage_rows, SCHEMAS["stage_roster"])
+    routes = spark.createDataFrame(route_rows, SCHEMAS["route_list"])
+    staged = ro.prepare_staged_roster(stages, routes).collect()
+    windows = sorted((r.route_code, r.tstart, r.tend) for r in staged)
+    assert windows == [("del_x", 9, 13), ("gam_x", 9, 13), ("gam_x", 14, 18)]
+    conflicts = [(r.branch_code, r.variants) for r in ro.stage_conflicts(stages).collect()]
+    assert conflicts == [("21", 2)]
+    s = [stat("gam_x", h, 40.0, 50.0) for h in (9, 14)]
+    rh = ps.two_sheet_route_hourly(stats(spark, s), stages, routes).collect()
+    assert sorted((r.route_code, r.hour, r.tstart) for r in rh) == [("gam_x", 9, 9), ("gam_x", 14, 14)]
