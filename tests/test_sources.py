@@ -69,3 +69,32 @@ def test_spreadsheet_export_with_bom_and_unnamed_last_column(spark):
                            T.StructField("hour", T.IntegerType())])
     rows = read_delimited(spark, f"{folder}/x.csv", schema, unnamed_trailing=1).collect()
     assert [tuple(r) for r in rows] == [("a,1", "Name One", 9), ("b", 'Two "x"', None)]
+
+
+def test_payment_export_text_format(spark):
+    import glob
+    import os
+
+    from headwaylab.queries.payments import payment_info_export
+
+    folder = tempfile.mkdtemp(prefix="export-")
+    # Made-up park and route names with a comma and a quote; one route has no fare.
+    stats = [
+        ('Park "North", One', "12: Alpha", "r1", "R1", 9, 10, 40.875, 1.0, 1.0, 1.0, 47.5),
+        ('Park "North", One', "12: Alpha", "r2", "R2", 9, 10, 40.0, 1.0, 1.0, 1.0, 50.0),
+    ]
+    roster = [
+        ("p1", 'Park "North", One', "12: Alpha", "12", "A", "r1", "R1", None, None, "Yes", "9-1", "5000"),
+        ("p1", 'Park "North", One', "12: Alpha", "12", None, "r2", "R2", None, None, "Yes", "9-1", "NA"),
+    ]
+    spark.createDataFrame(stats, SCHEMAS["headway_stats"]).write.parquet(f"{folder}/headway_stats.parquet")
+    spark.createDataFrame(roster, SCHEMAS["route_roster"]).write.parquet(f"{folder}/route_roster.parquet")
+    rows = payment_info_export(spark, folder).collect()
+    base = spark.conf.get("spark.checkpoint.dir").removeprefix("file:")
+    files = glob.glob(f"{base}/payment_export/*/payment_info.csv/*.csv")
+    newest = max(files, key=os.path.getmtime)
+    lines = open(newest, encoding="utf-8").read().splitlines()
+    assert lines[0].startswith("park_name,branch_code,stage,strata,route_code_2")
+    assert lines[1].startswith('"Park ""North"", One",12,Alpha,A,r1,R1,9:00,13:00,20,5000,')
+    assert lines[2] == '"Park ""North"", One",12,Alpha,NA,r2,R2,9:00,13:00,20,NA,8,NA'
+    assert [r.payment_value for r in rows] == [lines[1].rsplit(",", 1)[1], None]
