@@ -100,3 +100,12 @@ def test_bucketed_ranking_equals_whole_stratum_ranking(spark):
         .select("branch_code", (F.col("_r") <= F.col("_q")).alias("_treated"))
     )
     assert sorted(fast.select("branch_code", "_treated").collect()) == sorted(brute.collect())
+
+
+def test_a_listed_null_stratum_is_drawn(spark):
+    u = units(spark, {"A": 4, None: 6, "C": 3})
+    marked = rnd.listed_sample(u, "p1", [None, "C"], seed=9).collect()
+    treated = {}
+    for r in marked:
+        treated[r.strata] = treated.get(r.strata, 0) + int(r._treated)
+    assert treated == {"A": 0, None: 3, "C": 1}
