@@ -156,9 +156,10 @@ def write_round(spark: SparkSession, built: tuple[RoundTables, Layout], out_dir:
                 reader: Callable[[str], DataFrame] | None = None) -> RoundTables:
     """Write the four tables under ``out_dir`` and return them as written.
 
-    Each table is computed from the one written before it.  Writes replace
-    the earlier output of the same round.  ``writer``/``reader`` change how a
-    table is stored and read back (by default one parquet folder per table).
+    Each table is computed from the one written before it.  ``out_dir``
+    should be a fresh folder (see :mod:`headwaylab.plans.run_log` for how a
+    run supersedes earlier ones).  ``writer``/``reader`` change how a table
+    is stored and read back (by default one parquet folder per table).
     """
     tables, layout = built
 
@@ -167,7 +168,7 @@ def write_round(spark: SparkSession, built: tuple[RoundTables, Layout], out_dir:
         if writer is not None:
             writer(df, path)
         else:
-            df.write.mode("overwrite").parquet(path)
+            df.write.parquet(path)
         return reader(path) if reader is not None else spark.read.parquet(path)
 
     # The stage list does not depend on the other three tables, so its job
@@ -179,3 +180,28 @@ def write_round(spark: SparkSession, built: tuple[RoundTables, Layout], out_dir:
         payment = write(payments_from_merged(merged, layout), "payment_info")
         stages = stages_job.result()
     return RoundTables(route_hourly, merged, payment, stages)
+
+
+def run_round(spark: SparkSession, built: tuple[RoundTables, Layout], job_root: str) -> RoundTables:
+    """Write a round into a fresh run folder under ``job_root`` and commit it.
+
+    The newest committed run is the round's current output
+    (:func:`current_round`); earlier runs are superseded, not deleted.
+    """
+    from headwaylab.plans.run_log import commit_run, new_run_id
+
+    run_id = new_run_id()
+    tables = write_round(spark, built, f"{job_root.rstrip('/')}/runs/{run_id}")
+    commit_run(spark, f"{job_root.rstrip('/')}/log", run_id)
+    return tables
+
+
+def current_round(spark: SparkSession, job_root: str) -> RoundTables | None:
+    """The four tables of the newest committed run under ``job_root``."""
+    from headwaylab.plans.run_log import latest_run
+
+    run_id = latest_run(spark, f"{job_root.rstrip('/')}/log")
+    if run_id is None:
+        return None
+    base = f"{job_root.rstrip('/')}/runs/{run_id}"
+    return RoundTables(*[spark.read.parquet(f"{base}/{t}") for t in TABLE_NAMES])

@@ -35,10 +35,13 @@ def roster_assignment(stage_list: DataFrame, seed: int = asg.STUDY_SEED) -> tupl
 
 def write_assignment(spark: SparkSession, assignment: DataFrame, quarantine: DataFrame,
                      out_dir: str) -> DataFrame:
-    """Write ``treatment_groups`` and ``quarantine`` and return the groups as written."""
+    """Write ``treatment_groups`` and ``quarantine`` into the fresh folder ``out_dir``.
+
+    Returns the groups as written.
+    """
     base = out_dir.rstrip("/")
-    quarantine.write.mode("overwrite").parquet(f"{base}/quarantine")
-    assignment.write.mode("overwrite").parquet(f"{base}/treatment_groups")
+    quarantine.write.parquet(f"{base}/quarantine")
+    assignment.write.parquet(f"{base}/treatment_groups")
     return spark.read.parquet(f"{base}/treatment_groups")
 
 

@@ -29,8 +29,8 @@ def departures_ingest_validate(spark: SparkSession, tables_dir: str) -> DataFram
     ``status=quarantine`` the quarantine table.  Returns the clean table.
     """
     latest = dep.latest_versions(read_table(spark, tables_dir, "departures"))
-    out = f"{output_dir(spark, 'departures_ingest', tables_dir)}/departures"
-    dep.with_status(dep.standardise(latest)).write.mode("overwrite").partitionBy("status").parquet(out)
+    out = f"{new_run_dir(spark, 'departures_ingest')}/departures"
+    dep.with_status(dep.standardise(latest)).write.partitionBy("status").parquet(out)
     return spark.read.parquet(f"{out}/status=clean").select(*dep.CLEAN_COLUMNS)
 
 
@@ -75,12 +75,12 @@ def departures_to_payment_schedule(spark: SparkSession, tables_dir: str) -> Data
     Writes the computed headway summary, then the four study tables, and
     returns the payment table as written.
     """
-    out = output_dir(spark, "departures_payments", tables_dir)
-    summary = dep.headway_summary(dep.headway_gaps(_usable(spark, tables_dir)))
-    summary.write.mode("overwrite").parquet(f"{out}/headway_summary")
-    written = spark.read.parquet(f"{out}/headway_summary")
+    job_root = output_dir(spark, "departures_payments", tables_dir)
+    summary_dir = f"{new_run_dir(spark, 'headway_summary')}/headway_summary"
+    dep.headway_summary(dep.headway_gaps(_usable(spark, tables_dir))).write.parquet(summary_dir)
+    written = spark.read.parquet(summary_dir)
     roster = read_table(spark, tables_dir, "route_roster")
-    return ps.write_round(spark, ps.departures_round(written, roster), out).payment_info
+    return ps.run_round(spark, ps.departures_round(written, roster), job_root).payment_info
 
 
 def stream_departures_latest(spark: SparkSession, tables_dir: str) -> DataFrame:

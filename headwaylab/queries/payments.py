@@ -46,8 +46,12 @@ def merged_hourly_single_sheet(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def payment_schedule_single_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole earlier-round job; writes the four study tables and returns payments."""
-    out = ps.write_round(spark, _single(spark, tables_dir), output_dir(spark, "single_sheet", tables_dir))
+    """Whole earlier-round job; writes the four study tables and returns payments.
+
+    Each run writes a fresh folder and is then committed as the round's
+    current output, superseding earlier runs.
+    """
+    out = ps.run_round(spark, _single(spark, tables_dir), output_dir(spark, "single_sheet", tables_dir))
     return out.payment_info
 
 
@@ -67,8 +71,12 @@ def merged_hourly_two_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payment_schedule_two_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole later-round job; writes the four study tables and returns payments."""
-    out = ps.write_round(spark, _two(spark, tables_dir), output_dir(spark, "two_sheet", tables_dir))
+    """Whole later-round job; writes the four study tables and returns payments.
+
+    Each run writes a fresh folder and is then committed as the round's
+    current output, superseding earlier runs.
+    """
+    out = ps.run_round(spark, _two(spark, tables_dir), output_dir(spark, "two_sheet", tables_dir))
     return out.payment_info
 
 
@@ -81,7 +89,7 @@ def stage_strata_two_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
 def study_outputs_write(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Run both rounds into one round-partitioned store; return rows per table.
 
-    Rerunning replaces only the rerun round's partitions.
+    Rerunning supersedes only the rerun round's committed tables.
     """
     if store is None:
         store = output_dir(spark, "study_outputs", tables_dir)

@@ -11,7 +11,7 @@ from headwaylab.operators import assignment as asg
 from headwaylab.operators.common import number_rows, ordered_text
 from headwaylab.plans import payment_schedule as ps
 from headwaylab.plans import randomisation as rnd
-from headwaylab.session import output_dir
+from headwaylab.session import new_run_dir
 from headwaylab.sources import read_table, tables
 from headwaylab.sources.tables import read_phase_table
 
@@ -31,7 +31,7 @@ def treatment_assignment(spark: SparkSession, tables_dir: str, seed: int = asg.S
     """Half of each (phase, stratum) of enrolled stages treated; writes the groups."""
     enrolled = read_table(spark, tables_dir, "enrolled_stages")
     groups, quarantine = rnd.enrolment_assignment(enrolled, seed)
-    return rnd.write_assignment(spark, groups, quarantine, output_dir(spark, "treatment_assignment", tables_dir))
+    return rnd.write_assignment(spark, groups, quarantine, new_run_dir(spark, "treatment_assignment"))
 
 
 def treatment_quota_check(spark: SparkSession, tables_dir: str, seed: int = asg.STUDY_SEED) -> DataFrame:
@@ -53,9 +53,9 @@ def sample_half_coin(spark: SparkSession, tables_dir: str, seed: int = asg.STUDY
 def randomise_from_roster(spark: SparkSession, tables_dir: str, seed: int = asg.STUDY_SEED) -> DataFrame:
     """A round's whole randomisation: list eligible stages, check keys, assign."""
     roster = read_table(spark, tables_dir, "route_roster")
-    out_dir = output_dir(spark, "randomise_from_roster", tables_dir)
+    out_dir = new_run_dir(spark, "randomise_from_roster")
     stage_list = ps.single_sheet_stage_strata(roster)
-    stage_list.write.mode("overwrite").parquet(f"{out_dir}/stage_strata")
+    stage_list.write.parquet(f"{out_dir}/stage_strata")
     written = spark.read.parquet(f"{out_dir}/stage_strata")
     groups, quarantine = rnd.roster_assignment(written, seed)
     return rnd.write_assignment(spark, groups, quarantine, out_dir)
