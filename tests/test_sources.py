@@ -98,3 +98,23 @@ def test_payment_export_text_format(spark):
     assert lines[1].startswith('"Park ""North"", One",12,Alpha,A,r1,R1,9:00,13:00,20,5000,')
     assert lines[2] == '"Park ""North"", One",12,Alpha,NA,r2,R2,9:00,13:00,20,NA,8,NA'
     assert [r.payment_value for r in rows] == [lines[1].rsplit(",", 1)[1], None]
+
+
+def test_payment_round_rerun_supersedes_without_deleting(spark):
+    import os
+
+    from headwaylab.plans.run_log import latest_run
+
+    d = data_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="rounds-")
+    stats, roster = read_table(spark, d, "headway_stats"), read_table(spark, d, "route_roster")
+    ps.run_round(spark, ps.single_sheet_round(stats, roster), root)
+    first = latest_run(spark, f"{root}/log")
+    ps.run_round(spark, ps.single_sheet_round(stats, roster), root)
+    second = latest_run(spark, f"{root}/log")
+    assert first < second
+    assert sorted(os.listdir(f"{root}/runs")) == sorted([first, second])
+    current = ps.current_round(spark, root)
+    built, layout = ps.single_sheet_round(stats, roster)
+    expected = ps.payments_from_merged(built.merged_hourly, layout)
+    assert sorted(current.payment_info.collect()) == sorted(expected.collect())
