@@ -56,16 +56,9 @@ def title_case(c: Column | str) -> Column:
     ``kalumbe-rotewa (merged)`` becomes ``Kalumbe-Rotewa (Merged)``.  Built
     from higher-order array functions so it runs in the JVM.
     """
-    chars = F.regexp_extract_all(_col(c), F.lit(r"(?s)."), 0)
-
-    def one(ch: Column, i: Column) -> Column:
-        prev = F.get(chars, i - 1)
-        starts_word = (i == 0) | ~prev.rlike(r"^\p{L}$")
-        return F.when(starts_word, F.upper(ch)).otherwise(F.lower(ch))
-
-    return F.when(_col(c).isNull(), F.lit(None).cast("string")).otherwise(
-        F.array_join(F.transform(chars, one), "")
-    )
+    runs = F.regexp_extract_all(_col(c), F.lit(r"\p{L}+|\P{L}+"), 0)
+    titled = F.transform(runs, lambda run: F.concat(F.upper(F.substring(run, 1, 1)), F.lower(F.substr(run, F.lit(2)))))
+    return F.array_join(titled, "")
 
 
 def clean_column_names(headers: list[str]) -> list[str]:

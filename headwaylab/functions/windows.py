@@ -23,7 +23,9 @@ def _to_24_hour(h: Column, pm_cutoff: int) -> Column:
 def parse_window(
     window: Column | str, strip_ampm: bool = False, pm_cutoff: int = PM_CUTOFF
 ) -> dict[str, Column]:
-    """Start and end of a window, split at its first hyphen.
+    """Start and end of a window: its first two pieces between hyphens.
+
+    With ``strip_ampm`` the end is all that follows the first hyphen.
 
     Returns ``window_start``/``window_end`` (the text parts, with every ``am``
     and ``pm`` removed when ``strip_ampm``) and ``tstart``/``tend`` (those
@@ -32,7 +34,7 @@ def parse_window(
     that is absent or not a whole number gives null.  The marks are ignored,
     as in the study, so ``3pm-7pm`` gives 15 and 7.
     """
-    parts = F.split(na_to_null(_col(window)), "-", 2)
+    parts = F.split(na_to_null(_col(window)), "-", 2 if strip_ampm else -1)
     start, end = F.get(parts, 0), F.get(parts, 1)
     if strip_ampm:
         start = F.regexp_replace(start, "am|pm", "")

@@ -60,9 +60,10 @@ def accept_unique_keys(units: DataFrame, key: Sequence[str]) -> tuple[DataFrame,
     per_key = units.groupBy(*key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
     unique = F.col("_lo").eqNullSafe(F.col("_hi"))
     accepted = per_key.where(unique).select(*key, *[F.col("_lo")[c].alias(c) for c in rest])
-    bad_keys = per_key.where(~unique).select(*key)
-    rejected = units.distinct().join(bad_keys, list(key), "left_semi").withColumn(
-        "reason", F.lit("conflicting_rows")
+    bad_keys = per_key.where(~unique).select(F.struct(*key).alias("_key"))
+    rejected = (
+        units.distinct().withColumn("_key", F.struct(*key)).join(bad_keys, "_key", "left_semi")
+        .drop("_key").withColumn("reason", F.lit("conflicting_rows"))
     )
     return accepted.select(*units.columns), rejected
 
@@ -125,6 +126,37 @@ def label_groups(marked: DataFrame) -> DataFrame:
     ).drop("_treated")
 
 
+def accept_published(groups: DataFrame, key: Sequence[str], stratum: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """(accepted units, rejected rows) of groups that were drawn in the past.
+
+    A unit needs one distinct row and one of the two group names exactly.
+    ``quota_kept`` tells whether half of its stratum is treated, give or take
+    the odd unit; rejected units count for no stratum.
+    """
+    single, rejected = accept_unique_keys(groups, key)
+    named = F.coalesce(F.col("group").isin(TREATMENT, CONTROL), F.lit(False))
+    unnamed = single.where(~named).withColumn("reason", F.lit("unknown_group"))
+    accepted = single.where(named).withColumn("_stratum", F.struct(*stratum))
+    sizes = accepted.groupBy("_stratum").agg(
+        (F.abs(F.count("*") - 2 * F.count_if(F.col("group") == TREATMENT)) <= 1).alias("quota_kept"))
+    return accepted.join(sizes, "_stratum").drop("_stratum"), rejected.unionByName(unnamed)
+
+
+def arm_budget(payments: DataFrame, groups: DataFrame, route: str) -> DataFrame:
+    """Stages, routes and cost of payment rows per ``strata`` and ``group``.
+
+    ``groups`` has one row per ``branch_code``; a stage outside it has no group.
+    All rows of a route carry the same payment, which counts once per arm.
+    """
+    rows = payments.join(groups.select("branch_code", "group"), "branch_code", "left")
+    once = F.row_number().over(Window.partitionBy("strata", "group", route).orderBy(F.col("payment_value").desc_nulls_last())) == 1
+    return rows.withColumn("_paid", F.when(once, F.col("payment_value"))).groupBy("strata", "group").agg(
+        F.count_distinct("branch_code").alias("stages"),
+        F.count_distinct(route).alias("routes"),
+        F.sum("_paid").alias("total_payment"),
+    )
+
+
 def stratum_sizes(units: DataFrame, stratum: Sequence[str]) -> DataFrame:
     """Units per stratum (nulls a stratum of their own)."""
     return units.groupBy(*stratum).agg(F.count(F.lit(1)).alias("units"))

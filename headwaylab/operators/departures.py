@@ -84,6 +84,12 @@ def with_status(standardised: DataFrame) -> DataFrame:
     )
 
 
+def micros_between(start, end):
+    """Microseconds from one local clock time to another, whatever the session's time zone."""
+    seconds = (end - start).cast("interval second").cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("long")
+
+
 def headway_gaps(usable: DataFrame, slice_minutes: int = SLICE_MINUTES) -> DataFrame:
     """Minutes since the previous departure of the same route on the same day.
 
@@ -113,7 +119,7 @@ def headway_gaps(usable: DataFrame, slice_minutes: int = SLICE_MINUTES) -> DataF
         "departure_id", "route_code", "departed_at",
         prev.alias("prev_departed_at"),
         F.hour("departed_at").alias("hour"),
-        (F.timestamp_diff("MICROSECOND", prev, F.col("departed_at")) / F.lit(MICROS_PER_MINUTE)).alias(
+        (micros_between(prev, F.col("departed_at")) / F.lit(MICROS_PER_MINUTE)).alias(
             "headway_min"
         ),
     )
@@ -129,7 +135,8 @@ def headway_summary(gaps: DataFrame) -> DataFrame:
     busiest hour costs no more memory than any other.
     """
     g = gaps.select("route_code", F.col("hour").alias("hr"), "headway_min")
-    q = exact_quantiles(g, ["route_code", "hr"], "headway_min", QUARTILES, ["p25", "p50", "p75"], mean="mean")
+    q = exact_quantiles(g, ["route_code", "hr"], "headway_min", QUARTILES, ["p25", "p50", "p75"],
+                        bucket_width=1 / 60, mean="mean")
     return q.select(
         "route_code", "hr", "n", "mean",
         (F.col("p75") - F.col("p25")).alias("iqr"),
@@ -168,7 +175,7 @@ def hourly_counts(usable: DataFrame) -> DataFrame:
 
 def lateness_profile(latest: DataFrame) -> DataFrame:
     """Upload delay per departure date: counts over 1 h and 24 h, and the maximum."""
-    late = F.timestamp_diff("MICROSECOND", F.col("departed_at"), F.col("recorded_at"))
+    late = micros_between(F.col("departed_at"), F.col("recorded_at"))
     return (
         latest.select(F.to_date("departed_at").alias("service_date"), late.alias("_late"))
         .groupBy("service_date")

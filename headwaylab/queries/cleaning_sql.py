@@ -43,6 +43,8 @@ def _window_sql(table: str, col: str, ampm: bool) -> str:
     ws, we = q.before_hyphen(t), q.after_hyphen(t)
     if ampm:
         ws, we = q.strip_ampm(ws), q.strip_ampm(we)
+    else:
+        we = f"split_part({we}, '-', 1)"
     return f"""
 SELECT {col}, window_start, window_end,
        {q.to_24(q.read_whole('window_start'))} AS tstart,

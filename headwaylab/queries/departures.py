@@ -31,7 +31,8 @@ def departures_ingest_validate(spark: SparkSession, tables_dir: str) -> DataFram
     latest = dep.latest_versions(read_table(spark, tables_dir, "departures"))
     out = f"{new_run_dir(spark, 'departures_ingest')}/departures"
     dep.with_status(dep.standardise(latest)).write.partitionBy("status").parquet(out)
-    return spark.read.parquet(f"{out}/status=clean").select(*dep.CLEAN_COLUMNS)
+    columns = dep.with_status(dep.standardise(latest)).schema
+    return spark.read.schema(columns).parquet(out).where("status = 'clean'").select(*dep.CLEAN_COLUMNS)
 
 
 def departure_headway_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -100,8 +100,8 @@ def study_outputs_write(spark: SparkSession, tables_dir: str, store: str | None
 
 def _export_text(c: str) -> F.Column:
     x = F.col(c)
-    whole = (x == F.floor(x)) & (F.abs(x) < F.lit(1e15))
-    return F.when(whole, x.cast("long").cast("string")).otherwise(x.cast("string"))
+    whole = F.when(x % 1 == 0, x.try_cast("decimal(38,0)"))
+    return F.coalesce(whole.cast("string"), x.cast("string"))
 
 
 def payment_info_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,10 +118,10 @@ def payment_info_export(spark: SparkSession, tables_dir: str) -> DataFrame:
             _export_text(c).alias(c) if c in text_cols else F.col(c).cast("string").alias(c)
             for c in payment.columns
         ]
-    ).orderBy(*ordered_text("park_name", "branch_code", "route_code_2", "tstart"))
+    )
     path = f"{new_run_dir(spark, 'payment_export')}/payment_info.csv"
     # The payment list has one row per merged route and window: small.
-    write_delimited(rendered, path, single_file=True)
+    write_delimited(rendered, path, ordered_text("park_name", "branch_code", "route_code_2", "tstart"))
     schema = rendered.schema
     return read_delimited(spark, path, schema, trim=False)
 
@@ -181,9 +181,10 @@ def prepared_headways(spark: SparkSession, tables_dir: str,
     return hw.prepare_headways(read_table(spark, tables_dir, "headway_stats"), restrictions)
 
 
-def active_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage-sheet rows the study works with, without the duplicate queue."""
-    return ro.active_stages(read_table(spark, tables_dir, "stage_roster"))
+def active_stages(spark: SparkSession, tables_dir: str,
+                  excluded_queues: tuple[str, ...] = ro.DUPLICATE_QUEUES) -> DataFrame:
+    """Stage-sheet rows the study works with, without the duplicate queues."""
+    return ro.active_stages(read_table(spark, tables_dir, "stage_roster"), excluded_queues)
 
 
 def staged_roster(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -121,19 +121,31 @@ def treatment_arm_budget(spark: SparkSession, tables_dir: str, seed: int = asg.S
     built, layout = ps.single_sheet_round(stats, roster)
     payments = ps.payments_from_merged(built.merged_hourly, layout)
     groups, _ = rnd.roster_assignment(built.stage_strata, seed)
-    g = groups.select(F.col("branch_code").alias("_bc"), "group")
-    rows = payments.join(g, payments["branch_code"] == g["_bc"], "left")
-    per_route = rows.select("strata", "group", "route_code_2", "payment_value").distinct()
-    route_totals = per_route.groupBy("strata", "group").agg(
-        F.count_distinct("route_code_2").alias("routes"),
-        F.sum("payment_value").alias("total_payment"),
-    )
-    stages = rows.groupBy("strata", "group").agg(F.count_distinct("branch_code").alias("stages"))
-    joined = stages.join(
-        route_totals,
-        stages["strata"].eqNullSafe(route_totals["strata"]) & stages["group"].eqNullSafe(route_totals["group"]),
-        "inner",
-    )
-    return joined.select(
-        stages["strata"], stages["group"], "stages", "routes", "total_payment"
+    return asg.arm_budget(payments, groups, layout.code_col)
+
+
+def published_groups_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Treatment groups of past rounds as published, checked and stored for later jobs.
+
+    Units that conflict or lack a clear group go to a quarantine table with
+    the reason; nothing is drawn anew.
+    """
+    published = read_table(spark, tables_dir, "published_groups")
+    accepted, rejected = asg.accept_published(published, rnd.ENROLMENT_KEY, rnd.ENROLMENT_STRATUM)
+    groups = accepted.select("phase", "branch_code", "taxi_park", "stage", "strata", "group", "quota_kept")
+    return rnd.write_assignment(spark, groups, rejected, new_run_dir(spark, "published_groups"))
+
+
+def published_round_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What past rounds cost per stratum and arm under their published groups."""
+    groups = published_groups_load(spark, tables_dir)
+    stats, roster, stages, routes, overrides = tables(
+        spark, tables_dir, "headway_stats", "route_roster", "stage_roster", "route_list", "target_overrides"
     )
+    rounds = {"phase2": ps.single_sheet_round(stats, roster), "phase3": ps.two_sheet_round(stats, stages, routes, overrides)}
+    costs = []
+    for phase, (built, layout) in rounds.items():
+        payments = ps.payments_from_merged(built.merged_hourly, layout)
+        cost = asg.arm_budget(payments, groups.where(F.col("phase") == phase), layout.code_col)
+        costs.append(cost.select(F.lit(phase).alias("phase"), "strata", "group", "stages", "routes", "total_payment"))
+    return costs[0].unionByName(costs[1])

@@ -133,3 +133,15 @@ FROM stages s JOIN totals t
   ON s.strata IS NOT DISTINCT FROM t.strata AND s."group" IS NOT DISTINCT FROM t."group"
 """
 )
+
+PUBLISHED_GROUPS_LOAD_SQL = """
+WITH raw AS (SELECT DISTINCT * FROM published_groups),
+accepted AS (
+  SELECT * FROM raw
+  WHERE "group" IN ('Treatment', 'Control')
+    AND (phase, branch_code) IN (SELECT (phase, branch_code) FROM raw GROUP BY phase, branch_code HAVING count(*) = 1)
+)
+SELECT phase, branch_code, taxi_park, stage, strata, "group",
+       abs(count(*) OVER s - 2 * count(*) FILTER ("group" = 'Treatment') OVER s) <= 1 AS quota_kept
+FROM accepted WINDOW s AS (PARTITION BY phase, strata)
+"""

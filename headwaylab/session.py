@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import re
 import tempfile
 import uuid
@@ -55,10 +54,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
-    path = f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
 def input_bytes(spark: SparkSession, path: str) -> int:
@@ -70,8 +66,7 @@ def input_bytes(spark: SparkSession, path: str) -> int:
 
 
 def size_shuffles(spark: SparkSession, total_input_bytes: int,
-                  partition_bytes: int = 256 * 1024 * 1024, expansion: float = 3.0,
-                  max_partitions: int = 500_000) -> int:
+                  partition_bytes: int = 256 * 1024 * 1024, expansion: float = 3.0) -> int:
     """Size shuffles for an input of ``total_input_bytes`` and apply the settings.
 
     Compressed columnar input grows when decoded into shuffle rows, so the
@@ -82,7 +77,7 @@ def size_shuffles(spark: SparkSession, total_input_bytes: int,
     """
     cores = spark.sparkContext.defaultParallelism
     wanted = int(total_input_bytes * expansion // partition_bytes) + 1
-    partitions = max(2 * cores, min(wanted, max_partitions))
+    partitions = max(2 * cores, wanted)
     settings = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -69,6 +69,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ]
     ),
     # Stages enrolled for randomisation, by phase.
+    # Treatment groups of past rounds as published, all text.
+    "published_groups": T.StructType(
+        _strings("phase", "taxi_park", "stage", "branch_code", "strata", "group")
+    ),
     "enrolled_stages": T.StructType(
         _strings("taxi_park", "stage", "branch_code", "strata", "phase")
     ),

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "departures", "headway_stats", "route_roster", "stage_roster", "route_list",
-    "target_overrides", "enrolled_stages",
+    "target_overrides", "enrolled_stages", "published_groups",
 ]
 
 

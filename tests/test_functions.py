@@ -50,7 +50,7 @@ def test_title_case(spark):
         (" 9-1", False, (" 9", "1", 9, 13)),
         ("NA", False, (None, None, None, None)),
         (None, False, (None, None, None, None)),
-        ("9-1-3", False, ("9", "1-3", 9, None)),
+        ("9-1-3", False, ("9", "1", 9, 13)),
         ("10am-2pm", True, ("10", "2", 10, 14)),
         ("3pm-7pm", True, ("3", "7", 15, 7)),
         ("9am", True, ("9", None, 9, None)),

@@ -12,8 +12,8 @@ def test_size_shuffles_bounds(spark):
         small = size_shuffles(spark, input_bytes(spark, data_dir("sf0.01")))
         assert small == 2 * spark.sparkContext.defaultParallelism
         huge = size_shuffles(spark, 100 * 10**12)
-        assert huge == 500_000
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "500000"
+        assert huge == 3 * 100 * 10**12 // (256 * 1024 * 1024) + 1
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(huge)
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)

@@ -3,6 +3,8 @@
 import tempfile
 
 
+from pyspark.sql import functions as F
+
 from headwaylab.plans import payment_schedule as ps
 from headwaylab.plans.study_outputs import read_round_table, store_row_counts, write_study_round
 from headwaylab.sources import SCHEMAS, read_delimited, read_table, write_delimited
@@ -16,7 +18,7 @@ def test_delimited_round_trip_keeps_commas_quotes_and_nulls(spark):
     ]
     df = spark.createDataFrame(rows, SCHEMAS["route_roster"])
     path = tempfile.mkdtemp(prefix="text-") + "/roster.csv"
-    write_delimited(df, path, single_file=True)
+    write_delimited(df, path, [F.col("route_code")])
     back = read_delimited(spark, path, SCHEMAS["route_roster"])
     got = sorted(back.collect(), key=lambda r: r.route_code)
     assert got[0].park_name == "Park, One" and got[0].stage == '12: "Big" stage'
