@@ -27,12 +27,15 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 #: Elements that end an open element of the same kind.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CONTENT = frozenset(["article", "main"])
-FURNITURE = frozenset("nav footer aside form button dialog menu head figcaption".split()) - {"figcaption"}
+FURNITURE = frozenset("nav footer aside form button dialog menu head".split())
 FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|side|footer|header|masthead|"
     r"cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|"
     r"comments?|respond|replies|disqus|pagination|pager|search|widget|toolbar|copyright|legal)(?:$|[\s_-])", re.I)
 
+#: Into how many parts the pages of each site are dealt.
+SITE_SHARES = 256
+
 PAGE = "struct<blocks:array<struct<branch:bigint,text:string>>,branches:array<struct<branch:bigint,content:bigint,shape:bigint>>>"
 
 
@@ -146,8 +149,11 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", mi
     both = _spread(branches, "content").join(_spread(branches, "shape").drop("pages"), ["host", "branch"])
     low = both.where((F.col("pages") >= min_pages) & (F.col("content") + F.col("shape") < 2 * least))
     low = low.groupBy("host").agg(F.collect_list("branch").alias("furniture"))
-    rows = pages.select(F.struct("*").alias("row"), host.alias("host"), parsed["blocks"].alias("blocks"))
-    joined = rows.join(low, "host", "left")
+    # A large site's pages are spread over many tasks, each of which gets the site's short list.
+    low = low.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SITE_SHARES - 1))))
+    share = F.pmod(F.xxhash64(url, html), F.lit(SITE_SHARES)).cast("int")
+    rows = pages.select(F.struct("*").alias("row"), host.alias("host"), share.alias("share"), parsed["blocks"].alias("blocks"))
+    joined = rows.join(low, ["host", "share"], "left")
     stays = lambda b: b["branch"].isNull() | F.col("furniture").isNull() | ~F.array_contains("furniture", b["branch"])
     text = F.array_join(F.transform(F.filter("blocks", stays), lambda b: b["text"]), "\n\n")
     kept = [F.col("row")[c].alias(c) for c in pages.columns if c.lower() not in ("text", "n_chars")]
