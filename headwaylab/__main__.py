@@ -16,9 +16,9 @@ import argparse
 import inspect
 import sys
 
-from headwaylab.queries import cleaning, departures, payments, randomisation
+from headwaylab.queries import cleaning, departures, effects, exports, payments, randomisation
 
-MODULES = (cleaning, departures, payments, randomisation)
+MODULES = (cleaning, departures, effects, exports, payments, randomisation)
 
 
 def jobs() -> dict[str, object]:

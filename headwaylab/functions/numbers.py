@@ -31,10 +31,11 @@ def read_whole_number(c: Column | str) -> Column:
     return F.when(t.rlike(WHOLE_PATTERN), t.try_cast("int"))
 
 
-def round_half_even_multiple(c: Column | str, step: float = 5) -> Column:
+def round_half_even_multiple(c: Column | str, step: Column | float = 5) -> Column:
     """Nearest multiple of ``step``, ties to the even multiple (65/2 -> 30)."""
-    q = F.round(_col(c) / F.lit(float(step)), TIE_GUARD_DECIMALS)
-    return F.bround(q, 0) * F.lit(float(step))
+    unit = F.lit(step).cast("double")
+    q = F.round(_col(c) / unit, TIE_GUARD_DECIMALS)
+    return F.bround(q, 0) * unit
 
 
 def max_listed_fare(c: Column | str, compare: str = "numeric") -> Column:

@@ -8,8 +8,9 @@ different windows share one payment.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headwaylab.functions import (
@@ -28,6 +29,15 @@ TARGET_RATIO = 0.5
 TARGET_STEP = 5
 
 
+@dataclass(frozen=True)
+class Terms:
+    """What a round's targets and seats are worked out with."""
+
+    ratio: float = TARGET_RATIO
+    step: float = TARGET_STEP
+    capacity: float = CAPACITY
+
+
 def route_key(code: str = "route_code_2", name: str = "route_name_2") -> list[str]:
     """The eight-column key of a route and its window."""
     return ["park_name", "branch_code", "stage", "strata", code, name, "tstart", "tend"]
@@ -58,8 +68,8 @@ def target_rule(mean_col: str = "mean_oaf", ratio: float = TARGET_RATIO, step: f
     return round_half_even_multiple(F.avg(F.col(mean_col) * F.lit(ratio)), step)
 
 
-def with_targets(pooled: DataFrame, key: Sequence[str], ratio: float = TARGET_RATIO,
-                 step: float = TARGET_STEP) -> DataFrame:
+def with_targets(pooled: DataFrame, key: Sequence[str], ratio: Column | float = TARGET_RATIO,
+                 step: Column | float = TARGET_STEP) -> DataFrame:
     """Add each key's target headway to its hourly rows (nulls skipped)."""
     w = Window.partitionBy(*key)
     share = F.avg(F.col("mean_oaf") * F.lit(ratio)).over(w)
@@ -87,17 +97,19 @@ def override_targets(rows: DataFrame, overrides: DataFrame, code_col: str = "rou
     return out.drop("_ov_code", "_ov_target")
 
 
-def seats_needed(p75: str = "p75_oaf", target: str = "target_freq_route", capacity: float = CAPACITY):
+def seats_needed(p75: str = "p75_oaf", target: str = "target_freq_route",
+                 capacity: Column | float = CAPACITY) -> Column:
     """Seats that bring the 75th percentile headway to the target.
 
     ``(p75 - target) * (capacity / p75)`` in that order, unrounded and
     unclamped; null when p75 is null or zero or the target is null.
     """
     p, t = F.col(p75), F.col(target)
-    return F.when(p != 0, (p - t) * (F.lit(float(capacity)) / p))
+    return F.when(p != 0, (p - t) * (F.lit(capacity).cast("double") / p))
 
 
-def merged_hourly(pooled_with_targets: DataFrame, key: Sequence[str], capacity: float = CAPACITY) -> DataFrame:
+def merged_hourly(pooled_with_targets: DataFrame, key: Sequence[str],
+                  capacity: Column | float = CAPACITY) -> DataFrame:
     """Hourly rows with their target and seats, in the study's column order."""
     return pooled_with_targets.select(
         *key, "hour", "mean_oaf", "p75_oaf", "max_route_fare", "target_freq_route",
@@ -105,15 +117,15 @@ def merged_hourly(pooled_with_targets: DataFrame, key: Sequence[str], capacity:
     )
 
 
-def paid_seats(hourly: DataFrame, code_col: str) -> DataFrame:
-    """Per route code: highest fare, rounded mean seats and payment value."""
-    agg = hourly.groupBy(code_col).agg(
+def paid_seats(hourly: DataFrame, *by: str) -> DataFrame:
+    """Per route code (or other columns): highest fare, rounded mean seats and payment value."""
+    agg = hourly.groupBy(*by).agg(
         F.max("max_route_fare").alias("max_route_fare"),
         F.avg("calculated_payments").alias("_mean_seats"),
     )
     seats = round_half_even_multiple(F.col("_mean_seats"), 1).cast("long")
     return agg.select(
-        code_col,
+        *by,
         "max_route_fare",
         seats.alias("paid_seats"),
         (seats.cast("double") * F.col("max_route_fare")).alias("payment_value"),
@@ -143,3 +155,30 @@ def payment_rows(targets: DataFrame, paid: DataFrame, key: Sequence[str], code_c
         else:
             out_cols.append(F.col(k))
     return joined.select(*out_cols, "target_freq_route", "max_route_fare", "paid_seats", "payment_value")
+
+
+def payments_by_terms(pooled: DataFrame, key: Sequence[str], code_col: str,
+                      terms: Sequence[Terms], usual: Terms = Terms()) -> DataFrame:
+    """Payment per route code under each of ``terms``, beside that under the ``usual`` ones.
+
+    ``pooled`` holds the pooled hourly rows of :func:`pool_routes`.  They are
+    computed once and repeated per terms, which are few; terms given twice
+    count once.  ``extra_payment`` is null where either payment is.
+    """
+    names = ["ratio", "step", "capacity"]
+    wanted = {tuple(float(getattr(t, n)) for n in names) for t in terms}
+    base = tuple(float(getattr(usual, n)) for n in names)
+    options = F.array(*[
+        F.struct(*[F.lit(v).alias(n) for n, v in zip(names, option)],
+                 F.lit(option in wanted).alias("_wanted"), F.lit(option == base).alias("_usual"))
+        for option in sorted(wanted | {base})
+    ])
+    rows = pooled.select("*", F.inline(options))
+    by = [*names, "_wanted", "_usual"]
+    rows = with_targets(rows, [*key, *by], F.col("ratio"), F.col("step"))
+    paid = paid_seats(merged_hourly(rows, [*key, *by], F.col("capacity")), *by, code_col)
+    usual_payment = F.max(F.when(F.col("_usual"), F.col("payment_value"))).over(Window.partitionBy(code_col))
+    return (
+        paid.withColumn("extra_payment", F.col("payment_value") - usual_payment)
+        .where("_wanted").select(*names, code_col, "paid_seats", "payment_value", "extra_payment")
+    )

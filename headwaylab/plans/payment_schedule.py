@@ -46,6 +46,7 @@ class Layout:
     code_col: str
     fare_list: bool
     overrides: DataFrame | None = None
+    terms: pay.Terms = pay.Terms()
 
 
 @dataclass
@@ -59,14 +60,13 @@ class RoundTables:
         return {n: getattr(self, n) for n in TABLE_NAMES}
 
 
-def merged_from_route_hourly(route_hourly: DataFrame, layout: Layout,
-                             capacity: float = pay.CAPACITY) -> DataFrame:
+def merged_from_route_hourly(route_hourly: DataFrame, layout: Layout) -> DataFrame:
     """Pool members per key and hour, set targets (and overrides), add seats."""
     pooled = pay.pool_routes(route_hourly, layout.key, fare_list=layout.fare_list)
-    rows = pay.with_targets(pooled, layout.key)
+    rows = pay.with_targets(pooled, layout.key, layout.terms.ratio, layout.terms.step)
     if layout.overrides is not None:
         rows = pay.override_targets(rows, layout.overrides, layout.code_col)
-    return pay.merged_hourly(rows, layout.key, capacity=capacity)
+    return pay.merged_hourly(rows, layout.key, layout.terms.capacity)
 
 
 def payments_from_merged(merged: DataFrame, layout: Layout) -> DataFrame:
@@ -76,9 +76,8 @@ def payments_from_merged(merged: DataFrame, layout: Layout) -> DataFrame:
     return pay.payment_rows(targets, paid, layout.key, layout.code_col)
 
 
-def _round(route_hourly: DataFrame, stage_list: DataFrame, layout: Layout,
-           capacity: float) -> tuple[RoundTables, Layout]:
-    merged = merged_from_route_hourly(route_hourly, layout, capacity)
+def _round(route_hourly: DataFrame, stage_list: DataFrame, layout: Layout) -> tuple[RoundTables, Layout]:
+    merged = merged_from_route_hourly(route_hourly, layout)
     tables = RoundTables(route_hourly, merged, payments_from_merged(merged, layout), stage_list)
     return tables, layout
 
@@ -99,11 +98,11 @@ def single_sheet_route_hourly(headway_stats: DataFrame, route_roster: DataFrame,
 
 def single_sheet_round(headway_stats: DataFrame, route_roster: DataFrame,
                        restrictions: Sequence[tuple[str, str]] = (),
-                       capacity: float = pay.CAPACITY) -> tuple[RoundTables, Layout]:
+                       terms: pay.Terms = pay.Terms()) -> tuple[RoundTables, Layout]:
     """The earlier-round job: headway summary plus single-sheet roster."""
-    layout = Layout(SINGLE_KEY, "route_code_2", fare_list=False)
+    layout = Layout(SINGLE_KEY, "route_code_2", fare_list=False, terms=terms)
     rh = single_sheet_route_hourly(headway_stats, route_roster, restrictions)
-    return _round(rh, single_sheet_stage_strata(route_roster), layout, capacity)
+    return _round(rh, single_sheet_stage_strata(route_roster), layout)
 
 
 def summary_as_stats(summary: DataFrame) -> DataFrame:
@@ -121,16 +120,16 @@ def summary_as_stats(summary: DataFrame) -> DataFrame:
 
 
 def departures_round(summary: DataFrame, route_roster: DataFrame,
-                     capacity: float = pay.CAPACITY) -> tuple[RoundTables, Layout]:
+                     terms: pay.Terms = pay.Terms()) -> tuple[RoundTables, Layout]:
     """Single-sheet job fed by a summary computed from departures.
 
     Park, stage and branch code come from the roster, since the computed
     summary carries only route codes.
     """
-    layout = Layout(SINGLE_KEY, "route_code_2", fare_list=False)
+    layout = Layout(SINGLE_KEY, "route_code_2", fare_list=False, terms=terms)
     roster = ro.prepare_roster(route_roster)
     rh = hw.window_hours(roster, summary_as_stats(summary), labels_from="roster")
-    return _round(rh.select(*ROUTE_HOURLY_SINGLE), single_sheet_stage_strata(route_roster), layout, capacity)
+    return _round(rh.select(*ROUTE_HOURLY_SINGLE), single_sheet_stage_strata(route_roster), layout)
 
 
 def two_sheet_route_hourly(headway_stats: DataFrame, stage_roster: DataFrame,
@@ -143,15 +142,14 @@ def two_sheet_route_hourly(headway_stats: DataFrame, stage_roster: DataFrame,
 
 def two_sheet_round(headway_stats: DataFrame, stage_roster: DataFrame, route_list: DataFrame,
                     overrides: DataFrame | None = None,
-                    capacity: float = pay.CAPACITY) -> tuple[RoundTables, Layout]:
+                    terms: pay.Terms = pay.Terms()) -> tuple[RoundTables, Layout]:
     """The later-round job: summary, stage sheet, route sheet and overrides."""
-    layout = Layout(TWO_KEY, "route_code", fare_list=True, overrides=overrides)
+    layout = Layout(TWO_KEY, "route_code", fare_list=True, overrides=overrides, terms=terms)
     rh = two_sheet_route_hourly(headway_stats, stage_roster, route_list)
-    return _round(rh, ro.staged_stage_strata(stage_roster, route_list), layout, capacity)
+    return _round(rh, ro.staged_stage_strata(stage_roster, route_list), layout)
 
 
 def write_round(spark: SparkSession, built: tuple[RoundTables, Layout], out_dir: str,
-                capacity: float = pay.CAPACITY,
                 writer: Callable[[DataFrame, str], None] | None = None,
                 reader: Callable[[str], DataFrame] | None = None) -> RoundTables:
     """Write the four tables under ``out_dir`` and return them as written.
@@ -176,7 +174,7 @@ def write_round(spark: SparkSession, built: tuple[RoundTables, Layout], out_dir:
     with ThreadPoolExecutor(max_workers=1) as pool:
         stages_job = pool.submit(write, tables.stage_strata, "stage_strata")
         route_hourly = write(tables.route_hourly, "route_hourly")
-        merged = write(merged_from_route_hourly(route_hourly, layout, capacity), "merged_hourly")
+        merged = write(merged_from_route_hourly(route_hourly, layout), "merged_hourly")
         payment = write(payments_from_merged(merged, layout), "payment_info")
         stages = stages_job.result()
     return RoundTables(route_hourly, merged, payment, stages)

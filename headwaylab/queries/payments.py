@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,24 +17,26 @@ from headwaylab.plans import payment_schedule as ps
 from headwaylab.plans.study_outputs import store_row_counts, write_study_round
 from headwaylab.session import new_run_dir, output_dir
 from headwaylab.sources import read_table, tables
-from headwaylab.sources.text import read_delimited, write_delimited
+from headwaylab.sources.text import as_export_text, read_delimited, write_delimited
 
 # The study's one per-stage restriction: at this stage only its merged
 # route's statistics are used.
 STUDY_RESTRICTION = ("95: Mengo-Rubaga-Kosovo-Lusaze", "meng_0001_n")
 ROUND_NAMES = ("single_sheet", "two_sheet")
+# Settings compared before a round is fixed.
+COMPARED_TERMS = tuple(pay.Terms(ratio, 5, capacity) for ratio in (0.4, 0.5, 0.6) for capacity in (14, 20))
 
 
-def _single(spark, tables_dir, restrictions=()):
+def _single(spark, tables_dir, restrictions=(), terms=pay.Terms()):
     stats, roster = tables(spark, tables_dir, "headway_stats", "route_roster")
-    return ps.single_sheet_round(stats, roster, restrictions)
+    return ps.single_sheet_round(stats, roster, restrictions, terms)
 
 
-def _two(spark, tables_dir):
+def _two(spark, tables_dir, terms=pay.Terms()):
     stats, stages, routes, overrides = tables(
         spark, tables_dir, "headway_stats", "stage_roster", "route_list", "target_overrides"
     )
-    return ps.two_sheet_round(stats, stages, routes, overrides)
+    return ps.two_sheet_round(stats, stages, routes, overrides, terms)
 
 
 def route_hourly_single_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,14 +49,30 @@ def merged_hourly_single_sheet(spark: SparkSession, tables_dir: str) -> DataFram
     return _single(spark, tables_dir)[0].merged_hourly
 
 
-def payment_schedule_single_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+def payment_schedule_single_sheet(spark: SparkSession, tables_dir: str,
+                                  restrictions: Sequence[tuple[str, str]] = (),
+                                  terms: pay.Terms = pay.Terms()) -> DataFrame:
     """Whole earlier-round job; writes the four study tables and returns payments.
 
+    ``restrictions`` lists (stage label, route code) pairs: at such a stage
+    only that route counts.  ``terms`` sets target ratio, step and capacity.
     Each run writes a fresh folder and is then committed as the round's
     current output, superseding earlier runs.
     """
-    out = ps.run_round(spark, _single(spark, tables_dir), output_dir(spark, "single_sheet", tables_dir))
-    return out.payment_info
+    built = _single(spark, tables_dir, restrictions, terms)
+    return ps.run_round(spark, built, output_dir(spark, "single_sheet", tables_dir)).payment_info
+
+
+def round_cost_by_settings(spark: SparkSession, tables_dir: str,
+                           settings: Sequence[pay.Terms] = COMPARED_TERMS) -> DataFrame:
+    """What each merged route would be paid under other target ratios and capacities.
+
+    ``extra_payment`` compares with the study's own settings, so that a
+    round's cost can be weighed before it is fixed.
+    """
+    stats, roster = tables(spark, tables_dir, "headway_stats", "route_roster")
+    pooled = pay.pool_routes(ps.single_sheet_route_hourly(stats, roster), ps.SINGLE_KEY)
+    return pay.payments_by_terms(pooled, ps.SINGLE_KEY, "route_code_2", settings)
 
 
 def stage_strata_single_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,13 +90,14 @@ def merged_hourly_two_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _two(spark, tables_dir)[0].merged_hourly
 
 
-def payment_schedule_two_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+def payment_schedule_two_sheet(spark: SparkSession, tables_dir: str,
+                               terms: pay.Terms = pay.Terms()) -> DataFrame:
     """Whole later-round job; writes the four study tables and returns payments.
 
     Each run writes a fresh folder and is then committed as the round's
     current output, superseding earlier runs.
     """
-    out = ps.run_round(spark, _two(spark, tables_dir), output_dir(spark, "two_sheet", tables_dir))
+    out = ps.run_round(spark, _two(spark, tables_dir, terms), output_dir(spark, "two_sheet", tables_dir))
     return out.payment_info
 
 
@@ -98,12 +119,6 @@ def study_outputs_write(spark: SparkSession, tables_dir: str, store: str | None
     return store_row_counts(spark, store, list(ROUND_NAMES))
 
 
-def _export_text(c: str) -> F.Column:
-    x = F.col(c)
-    whole = F.when(x % 1 == 0, x.try_cast("decimal(38,0)"))
-    return F.coalesce(whole.cast("string"), x.cast("string"))
-
-
 def payment_info_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The single-sheet payment table as the delimited file the field team opens.
 
@@ -112,13 +127,7 @@ def payment_info_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     built, layout = _single(spark, tables_dir)
     payment = ps.payments_from_merged(built.merged_hourly, layout)
-    text_cols = {"target_freq_route", "max_route_fare", "payment_value"}
-    rendered = payment.select(
-        *[
-            _export_text(c).alias(c) if c in text_cols else F.col(c).cast("string").alias(c)
-            for c in payment.columns
-        ]
-    )
+    rendered = as_export_text(payment)
     path = f"{new_run_dir(spark, 'payment_export')}/payment_info.csv"
     # The payment list has one row per merged route and window: small.
     write_delimited(rendered, path, ordered_text("park_name", "branch_code", "route_code_2", "tstart"))
