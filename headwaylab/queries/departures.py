@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from headwaylab.operators import departures as dep
 from headwaylab.plans import payment_schedule as ps
+from headwaylab.plans.run_log import commit_run, latest_run, new_run_id
 from headwaylab.session import new_run_dir, output_dir
 from headwaylab.sources import read_table
 
@@ -16,9 +17,23 @@ def _usable(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dep.split_usable(dep.standardise(latest))[0]
 
 
-def departures_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current row per departure id: the latest upload wins."""
-    return dep.latest_versions(read_table(spark, tables_dir, "departures"))
+def departures_latest_version(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Merge departures into the table stored at ``table``, one current row per id.
+
+    The latest upload wins, whichever merge brought it, so merging the same
+    input again changes nothing.  Each merge writes a fresh version of the
+    table and logs it as the current one.  Without ``table`` a new one starts
+    in the shared folder.
+    """
+    root = (table or new_run_dir(spark, "departures_latest")).rstrip("/")
+    rows = read_table(spark, tables_dir, "departures")
+    stored = latest_run(spark, f"{root}/log")
+    if stored is not None:
+        rows = rows.unionByName(spark.read.schema(rows.schema).parquet(f"{root}/runs/{stored}"))
+    merge = new_run_id()
+    dep.latest_versions(rows).write.parquet(f"{root}/runs/{merge}")
+    commit_run(spark, f"{root}/log", merge)
+    return spark.read.schema(rows.schema).parquet(f"{root}/runs/{merge}")
 
 
 def departures_ingest_validate(spark: SparkSession, tables_dir: str) -> DataFrame:

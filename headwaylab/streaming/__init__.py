@@ -2,16 +2,20 @@
 
 from headwaylab.streaming.departures import (
     compact_departures,
+    compact_summary,
     read_current_departures,
     read_current_summary,
+    read_snapshot,
     run_latest_versions_stream,
     run_summary_stream,
 )
 
 __all__ = [
     "compact_departures",
+    "compact_summary",
     "read_current_departures",
     "read_current_summary",
+    "read_snapshot",
     "run_latest_versions_stream",
     "run_summary_stream",
 ]

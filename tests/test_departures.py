@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from headwaylab.operators import departures as dep
+from headwaylab.queries.departures import departures_latest_version
 from headwaylab.sources import read_table
 from headwaylab.sources.tables import SCHEMAS
 from tests.compare import assert_same_rows
@@ -94,3 +95,15 @@ def test_approx_quantiles_within_rank_error(spark):
             assert v in vs
             assert sum(x <= v for x in vs) >= (q - 0.01) * n
             assert sum(x < v for x in vs) <= (q + 0.01) * n
+
+
+def test_merges_in_any_order_give_the_same_table(spark, tmp_path):
+    whole = read_table(spark, data_dir("odd"), "departures")
+    late = F.pmod(F.xxhash64("departure_id", "recorded_at"), F.lit(2)) == 0
+    whole.where(late).write.parquet(f"{tmp_path}/late/departures.parquet")
+    whole.where(~late).write.parquet(f"{tmp_path}/early/departures.parquet")
+    expected = dep.latest_versions(whole).collect()
+    for name, order in {"a": ("early", "late", "late"), "b": ("late", "early")}.items():
+        for part in order:
+            got = departures_latest_version(spark, f"{tmp_path}/{part}", f"{tmp_path}/table_{name}")
+        assert_same_rows(got.collect(), expected, context=name)
