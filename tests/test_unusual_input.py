@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from headwaylab.operators import assignment as asg
 from headwaylab.operators import departures as dep
-from headwaylab.queries import departures, payments, randomisation
+from headwaylab.queries import departures, randomisation
 from headwaylab.sources.tables import SCHEMAS
-from headwaylab.sources.text import read_delimited, write_delimited
+from headwaylab.sources.text import as_export_text, read_delimited, write_delimited
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -40,7 +40,7 @@ def test_conflicting_units_without_a_key_are_rejected(spark):
 
 def test_text_files_keep_empty_text_apart_and_whole_numbers_whole(spark, tmp_path):
     rows = spark.createDataFrame([("", 1e18), (None, 2.5), ("b", None), ('say "x", y', -3.0)], "code string, value double")
-    shown = rows.select("code", payments._export_text("value").alias("value"))
+    shown = as_export_text(rows)
     write_delimited(shown, f"{tmp_path}/out", [F.col("code").asc_nulls_last()])
     back = read_delimited(spark, f"{tmp_path}/out", shown.schema, trim=False)
     assert [tuple(r) for r in back.collect()] == [("", "1000000000000000000"), ("b", None), ('say "x", y', "-3"), (None, "2.5")]
