@@ -3,8 +3,9 @@
 Pages of one site share a layout.  Merging their element trees gives a style
 tree whose branches are places of the layout.  A branch that shows the same
 text in the same shape on page after page is furniture; one that is different
-every time holds content.  Where the markup itself says what a branch is, such
-as ``article`` or ``nav``, that counts; the style tree decides the others.
+every time holds content.  That also finds boxes inside an article that the site
+repeats.  Adverts and menus can change on every page, which no comparison shows,
+so branches that the markup calls such (``nav``, ``class="ad"``) go beforehand.
 """
 
 from __future__ import annotations
@@ -36,19 +37,18 @@ FURNITURE_NAMES = re.compile(
 #: Into how many parts the pages of each site are dealt.
 SITE_SHARES = 256
 
-PAGE = "struct<blocks:array<struct<branch:bigint,text:string>>,branches:array<struct<branch:bigint,content:bigint,shape:bigint>>>"
+PAGE = "struct<page:bigint,blocks:array<struct<branch:bigint,text:string>>,branches:array<struct<branch:bigint,content:bigint,shape:bigint>>>"
 
 
 def _hash(value: str) -> int:
     return xxh64_intdigest(value.encode("utf-8", "replace")) - (1 << 63)
 
 
-def page_blocks(page: str) -> list[tuple[str | None, str, str]]:
-    """Text blocks of a page in order: undecided branch or None, element, text.
+def page_blocks(page: str) -> list[tuple[str, str, str]]:
+    """Text blocks of a page in order: branch of the layout, element, text.
 
-    Blocks that the markup marks as furniture are left out.  If the page has an
-    ``article`` or ``main``, its blocks are the result and have no branch;
-    otherwise each block names the branch of the layout it stands in.
+    Blocks that the markup marks as furniture are left out, and so are those
+    outside ``article`` and ``main`` if the page has text in one.
     """
     stack: list[tuple[str, str, bool, bool]] = []  # element, branch, inside content, inside furniture
     found: list[tuple[bool, str, str, str]] = []
@@ -101,9 +101,8 @@ def page_blocks(page: str) -> list[tuple[str | None, str, str]]:
             continue
         stack.append((name, branch, content or name in CONTENT, furniture))
     end_block()
-    if any(content for content, *_ in found):
-        return [(None, name, text) for content, _, name, text in found if content]
-    return [(branch, name, text) for _, branch, name, text in found]
+    marked = any(content for content, *_ in found)
+    return [(branch, name, text) for content, branch, name, text in found if content or not marked]
 
 
 def _parse(pages: pa.Array) -> pa.Array:
@@ -112,16 +111,16 @@ def _parse(pages: pa.Array) -> pa.Array:
         blocks = page_blocks(page.as_py() or "")
         texts, shapes = defaultdict(list), defaultdict(list)
         for branch, name, text in blocks:
-            if branch is not None:
-                texts[branch].append(text)
-                shapes[branch].append(name)
+            texts[branch].append(text)
+            shapes[branch].append(name)
         out.append({
-            "blocks": [{"branch": None if b is None else _hash(b), "text": t} for b, _, t in blocks],
+            "page": _hash("\n".join(t for *_, t in blocks)),
+            "blocks": [{"branch": _hash(b), "text": t} for b, _, t in blocks],
             "branches": [{"branch": _hash(b), "content": _hash("\n".join(texts[b])), "shape": _hash(" ".join(shapes[b]))} for b in texts],
         })
     block = pa.struct([("branch", pa.int64()), ("text", pa.string())])
     branch = pa.struct([("branch", pa.int64()), ("content", pa.int64()), ("shape", pa.int64())])
-    return pa.array(out, pa.struct([("blocks", pa.list_(block)), ("branches", pa.list_(branch))]))
+    return pa.array(out, pa.struct([("page", pa.int64()), ("blocks", pa.list_(block)), ("branches", pa.list_(branch))]))
 
 
 def _spread(branches: DataFrame, what: str) -> DataFrame:
@@ -138,14 +137,15 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", mi
     Blocks are in page order with an empty line between them, white space inside
     a block is one space.  A branch of a site's layout is furniture if at least
     ``min_pages`` different pages have it and the mean entropy of its text and
-    of its shape over them is under ``least``.  Null and empty pages have an
-    empty text.  Pages without a url form a site of their own.  Input columns
-    named ``text`` and ``n_chars`` are replaced.
+    of its shape over them is under ``least``.  Pages with equal blocks count
+    once, so an article that a site shows at many addresses stays.  Null and
+    empty pages have an empty text.  Pages without a url form a site of their
+    own.  Input columns named ``text`` and ``n_chars`` are replaced.
     """
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url), r"^\w*:?//([^/?#]+)", 1), F.lit("")))
     parsed = F.arrow_udf(_parse, PAGE)(F.col(html))
-    seen = pages.select(host.alias("host"), F.xxhash64(html).alias("page"), parsed.alias("parsed"))
-    branches = seen.select("host", "page", F.explode("parsed.branches").alias("b")).select("host", "page", "b.*").distinct()
+    seen = pages.select(host.alias("host"), parsed.alias("parsed"))
+    branches = seen.select("host", "parsed.page", F.explode("parsed.branches").alias("b")).select("host", "page", "b.*").distinct()
     both = _spread(branches, "content").join(_spread(branches, "shape").drop("pages"), ["host", "branch"])
     low = both.where((F.col("pages") >= min_pages) & (F.col("content") + F.col("shape") < 2 * least))
     low = low.groupBy("host").agg(F.collect_list("branch").alias("furniture"))
@@ -154,7 +154,7 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", mi
     share = F.pmod(F.xxhash64(url, html), F.lit(SITE_SHARES)).cast("int")
     rows = pages.select(F.struct("*").alias("row"), host.alias("host"), share.alias("share"), parsed["blocks"].alias("blocks"))
     joined = rows.join(low, ["host", "share"], "left")
-    stays = lambda b: b["branch"].isNull() | F.col("furniture").isNull() | ~F.array_contains("furniture", b["branch"])
+    stays = lambda b: F.col("furniture").isNull() | ~F.array_contains("furniture", b["branch"])
     text = F.array_join(F.transform(F.filter("blocks", stays), lambda b: b["text"]), "\n\n")
     kept = [F.col("row")[c].alias(c) for c in pages.columns if c.lower() not in ("text", "n_chars")]
     return joined.select(*kept, text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))

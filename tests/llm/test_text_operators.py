@@ -219,6 +219,16 @@ def test_main_text_by_markup_and_by_site(spark):
     assert [got[i][0].startswith(f"Story {i}") for i in range(6)] == [True] * 6
 
 
+def test_boxes_repeated_inside_articles_go_and_repeated_articles_stay(spark):
+    page = "<article><h1>Story {0}</h1><p>{1}</p><div class=box>Read our free letter</div><p>End {0}</p></article><div class=ad>Ad {2}</div>"
+    rows = [(i, f"http://s.example/{i}", page.format(i, "more " * i, i)) for i in range(1, 7)]
+    rows += [(10 + i, f"http://t.example/{i}", page.format("one", "same text", i)) for i in range(6)]
+    out = main_text.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    got = {r["page_id"]: r["text"] for r in out.collect()}
+    assert got[3] == "Story 3\n\nmore more more\n\nEnd 3"
+    assert {got[10 + i] for i in range(6)} == {"Story one\n\nsame text\n\nRead our free letter\n\nEnd one"}
+
+
 def test_licences_in_other_spelling(spark):
     texts = ["RELEASED under the M.I.T. Licence", "Copyright (c) 2020 Someone\nreleased under the MIT licence", "Prose.\nReleased under the MIT License.", "MIT"]
     out = licences.find_licences(documents(spark, list(enumerate(texts))), licences.known_licences(spark, {"MIT": ["Released under the MIT License."]}))
