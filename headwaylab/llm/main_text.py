@@ -37,7 +37,7 @@ FURNITURE_NAMES = re.compile(
 #: Into how many parts the pages of each site are dealt.
 SITE_SHARES = 256
 
-PAGE = "struct<page:bigint,blocks:array<struct<branch:bigint,text:string>>,branches:array<struct<branch:bigint,content:bigint,shape:bigint>>>"
+PAGE = "struct<blocks:array<struct<branch:bigint,text:string>>,branches:array<struct<page:bigint,branch:bigint,content:bigint,shape:bigint>>>"
 
 
 def _hash(value: str) -> int:
@@ -113,14 +113,14 @@ def _parse(pages: pa.Array) -> pa.Array:
         for branch, name, text in blocks:
             texts[branch].append(text)
             shapes[branch].append(name)
+        same = _hash("\n".join(t for *_, t in blocks))
         out.append({
-            "page": _hash("\n".join(t for *_, t in blocks)),
             "blocks": [{"branch": _hash(b), "text": t} for b, _, t in blocks],
-            "branches": [{"branch": _hash(b), "content": _hash("\n".join(texts[b])), "shape": _hash(" ".join(shapes[b]))} for b in texts],
+            "branches": [{"page": same, "branch": _hash(b), "content": _hash("\n".join(texts[b])), "shape": _hash(" ".join(shapes[b]))} for b in texts],
         })
     block = pa.struct([("branch", pa.int64()), ("text", pa.string())])
-    branch = pa.struct([("branch", pa.int64()), ("content", pa.int64()), ("shape", pa.int64())])
-    return pa.array(out, pa.struct([("page", pa.int64()), ("blocks", pa.list_(block)), ("branches", pa.list_(branch))]))
+    branch = pa.struct([("page", pa.int64()), ("branch", pa.int64()), ("content", pa.int64()), ("shape", pa.int64())])
+    return pa.array(out, pa.struct([("blocks", pa.list_(block)), ("branches", pa.list_(branch))]))
 
 
 def _spread(branches: DataFrame, what: str) -> DataFrame:
@@ -145,7 +145,8 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", mi
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url), r"^\w*:?//([^/?#]+)", 1), F.lit("")))
     parsed = F.arrow_udf(_parse, PAGE)(F.col(html))
     seen = pages.select(host.alias("host"), parsed.alias("parsed"))
-    branches = seen.select("host", "parsed.page", F.explode("parsed.branches").alias("b")).select("host", "page", "b.*").distinct()
+    # A plain explode would filter out empty pages first, and parse all pages twice for it.
+    branches = seen.select("host", F.explode_outer("parsed.branches").alias("b")).select("host", "b.*").distinct()
     both = _spread(branches, "content").join(_spread(branches, "shape").drop("pages"), ["host", "branch"])
     low = both.where((F.col("pages") >= min_pages) & (F.col("content") + F.col("shape") < 2 * least))
     low = low.groupBy("host").agg(F.collect_list("branch").alias("furniture"))
