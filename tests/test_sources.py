@@ -2,12 +2,13 @@
 
 import tempfile
 
-
 from pyspark.sql import functions as F
 
 from headwaylab.plans import payment_schedule as ps
 from headwaylab.plans.study_outputs import read_round_table, store_row_counts, write_study_round
+from headwaylab.queries import cleaning
 from headwaylab.sources import SCHEMAS, read_delimited, read_table, write_delimited
+from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
 
@@ -120,3 +121,12 @@ def test_payment_round_rerun_supersedes_without_deleting(spark):
     built, layout = ps.single_sheet_round(stats, roster)
     expected = ps.payments_from_merged(built.merged_hourly, layout)
     assert sorted(current.payment_info.collect()) == sorted(expected.collect())
+
+
+def test_stored_sheet_has_clean_names_and_the_same_rows(spark, tmp_path):
+    sheet = spark.createDataFrame([("a", 1.5), (None, None), ("a", 1.5)], "`Route code` string, `Length (km)` double")
+    report = cleaning.store_sheet(sheet, f"{tmp_path}/sheet")
+    assert [tuple(r) for r in report.collect()] == [(1, "Route code", "route_code"), (2, "Length (km)", "length_km")]
+    stored = spark.read.parquet(f"{tmp_path}/sheet")
+    assert stored.columns == ["route_code", "length_km"]
+    assert_same_rows(stored.collect(), sheet.collect())
