@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headwaylab.operators import departures as dep
+from headwaylab.operators import payments as pay
 from headwaylab.plans import payment_schedule as ps
 from headwaylab.plans.run_log import commit_run, latest_run, new_run_id
 from headwaylab.session import new_run_dir, output_dir
@@ -50,14 +51,18 @@ def departures_ingest_validate(spark: SparkSession, tables_dir: str) -> DataFram
     return spark.read.schema(columns).parquet(out).where("status = 'clean'").select(*dep.CLEAN_COLUMNS)
 
 
-def departure_headway_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Minutes since the previous departure of the same route and day."""
-    return dep.headway_gaps(_usable(spark, tables_dir))
+def departure_headway_gaps(spark: SparkSession, tables_dir: str, slice_minutes: int = dep.SLICE_MINUTES) -> DataFrame:
+    """Minutes since the previous departure of the same route and day.
+
+    One task orders ``slice_minutes`` of a route's day, here and in the jobs
+    below; take shorter slices for very busy routes.  Results don't depend on it.
+    """
+    return dep.headway_gaps(_usable(spark, tables_dir), slice_minutes)
 
 
-def departure_headway_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def departure_headway_summary(spark: SparkSession, tables_dir: str, slice_minutes: int = dep.SLICE_MINUTES) -> DataFrame:
     """Count, mean, quartiles and IQR of headways per route and hour of day."""
-    return dep.headway_summary(dep.headway_gaps(_usable(spark, tables_dir)))
+    return dep.headway_summary(dep.headway_gaps(_usable(spark, tables_dir), slice_minutes))
 
 
 def approx_headway_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 1000) -> DataFrame:
@@ -85,18 +90,20 @@ def route_roster_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select("route_code", F.col("_rc").isNotNull().alias("on_roster"), "departures")
 
 
-def departures_to_payment_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+def departures_to_payment_schedule(spark: SparkSession, tables_dir: str, terms: pay.Terms = pay.Terms(),
+                                   slice_minutes: int = dep.SLICE_MINUTES) -> DataFrame:
     """Entry job: raw departures and the roster to payment rows per merged route.
 
     Writes the computed headway summary, then the four study tables, and
-    returns the payment table as written.
+    returns the payment table as written.  ``terms`` sets target ratio, step
+    and capacity.
     """
     job_root = output_dir(spark, "departures_payments", tables_dir)
     summary_dir = f"{new_run_dir(spark, 'headway_summary')}/headway_summary"
-    dep.headway_summary(dep.headway_gaps(_usable(spark, tables_dir))).write.parquet(summary_dir)
+    departure_headway_summary(spark, tables_dir, slice_minutes).write.parquet(summary_dir)
     written = spark.read.parquet(summary_dir)
     roster = read_table(spark, tables_dir, "route_roster")
-    return ps.run_round(spark, ps.departures_round(written, roster), job_root).payment_info
+    return ps.run_round(spark, ps.departures_round(written, roster, terms), job_root).payment_info
 
 
 def stream_departures_latest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from headwaylab.operators import departures as dep
-from headwaylab.queries.departures import departures_latest_version
+from headwaylab.operators import payments as pay
+from headwaylab.queries import departures
 from headwaylab.sources import read_table
 from headwaylab.sources.tables import SCHEMAS
 from tests.compare import assert_same_rows
@@ -105,5 +106,18 @@ def test_merges_in_any_order_give_the_same_table(spark, tmp_path):
     expected = dep.latest_versions(whole).collect()
     for name, order in {"a": ("early", "late", "late"), "b": ("late", "early")}.items():
         for part in order:
-            got = departures_latest_version(spark, f"{tmp_path}/{part}", f"{tmp_path}/table_{name}")
+            got = departures.departures_latest_version(spark, f"{tmp_path}/{part}", f"{tmp_path}/table_{name}")
         assert_same_rows(got.collect(), expected, context=name)
+
+
+def test_payment_terms_reach_the_job_and_slices_change_nothing(spark):
+    def value_and_fare(capacity, slice_minutes):
+        terms = pay.Terms(capacity=capacity)
+        job = departures.departures_to_payment_schedule(spark, data_dir("sf0.001"), terms, slice_minutes)
+        return {r["route_code_2"]: (r["payment_value"], r["max_route_fare"]) for r in job.collect()}
+
+    usual, larger = value_and_fare(14, 15), value_and_fare(28, 15)
+    assert usual == value_and_fare(14, 60) and usual.keys() == larger.keys()
+    # Twice the seats, but for the rounding to whole ones.
+    assert all(abs(larger[r][0] - 2 * value) <= fare for r, (value, fare) in usual.items())
+    assert sum(v for v, _ in larger.values()) > sum(v for v, _ in usual.values()) > 0
