@@ -13,6 +13,7 @@ from __future__ import annotations
 import html as entities
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,10 +30,14 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CONTENT = frozenset(["article", "main"])
 FURNITURE = frozenset("nav footer aside form button dialog menu head".split())
-FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|side|footer|header|masthead|"
-    r"cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|"
-    r"comments?|respond|replies|disqus|pagination|pager|search|widget|toolbar|copyright|legal)(?:$|[\s_-])", re.I)
+#: Class names, ids and roles that furniture has.  Those in ``WRAPPERS`` at times also stand on boxes around the whole text.
+WRAPPERS = r"banner|header|masthead|notice|alert|popup|modal|login|signup|subscribe|search|widget|toolbar|copyright|legal"
+NAMES = (
+    r"ads?|advert\w*|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|side|footer|cookies?|consent|newsletter|"
+    r"share|sharing|social|related|recommended|comments?|respond|replies|disqus|pagination|pager")
+#: Words that say where furniture stands or what holds it, as in ``site-footer``.
+PLACES = r"site|main|page|post|entry|article|top|bottom|left|right|primary|secondary|global|mobile|links?|lists?|items?|posts?|box|bar|area|block|slot|unit|form|buttons?|icons?|text|\d+"
+FURNITURE_NAME = re.compile(rf"(?!(?:main|page|post|entry|article)[_-]+header)(?:(?:{PLACES})[_-]+)*(?:(?P<sure>{NAMES})|{WRAPPERS})\d*(?:[_-]+(?:{PLACES}|{NAMES}|{WRAPPERS})\d*)*", re.I)
 
 #: Into how many parts the pages of each site are dealt.
 SITE_SHARES = 256
@@ -44,14 +49,52 @@ def _hash(value: str) -> int:
     return xxh64_intdigest(value.encode("utf-8", "replace")) - (1 << 63)
 
 
+def _furniture(name: str, label: str, in_content: bool) -> bool | None:
+    """Whether only furniture is marked like this element; None if it bears no mark."""
+    if name in FURNITURE and name != "form" or name == "header" and not in_content:
+        return True
+    if name == "article" and re.search("comment|reply", label, re.I):
+        return True
+    names = [] if name in ("html", "body", *CONTENT) else [m for x in label.split() if (m := FURNITURE_NAME.fullmatch(x))]
+    if names or name == "form":
+        return any(m["sure"] for m in names)
+    return None
+
+
+def _around(mark: int, marks: list[tuple[int, bool]]) -> Iterator[int]:
+    """A mark and those around it."""
+    while mark >= 0:
+        yield mark
+        mark = marks[mark][0]
+
+
+def _valid_marks(found: list[tuple[int | None, int, str, str, str]], marks: list[tuple[int, bool]]) -> list[bool]:
+    """Which marks count: not those around most of the text in ``article`` and ``main``.
+
+    On a page without these, marks that wrappers can have don't count around most of the text.
+    """
+    if not marks:
+        return []
+    inside, total = [0] * len(marks), 0
+    content = [(mark, text) for outer, mark, *_, text in found if outer is not None and mark == outer]
+    plain = [(mark, text) for _, mark, *_, text in found if not any(marks[m][1] for m in _around(mark, marks))]
+    for mark, text in content or plain:
+        total += len(text)
+        for m in _around(mark, marks):
+            inside[m] += len(text)
+    return [2 * n <= total or not content and sure for n, (_, sure) in zip(inside, marks)]
+
+
 def page_blocks(page: str) -> list[tuple[str, str, str]]:
     """Text blocks of a page in order: branch of the layout, element, text.
 
     Blocks that the markup marks as furniture are left out, and so are those
-    outside ``article`` and ``main`` if the page has text in one.
+    outside ``article`` and ``main`` if the page has text in one.  A mark does
+    not count on an element around the page's main text.
     """
-    stack: list[tuple[str, str, bool, bool]] = []  # element, branch, inside content, inside furniture
-    found: list[tuple[bool, str, str, str]] = []
+    stack: list[tuple[str, str, int | None, int]] = []  # element, branch, mark around the outermost content element, innermost mark
+    found: list[tuple[int | None, int, str, str, str]] = []
+    marks: list[tuple[int, bool]] = []  # the mark around it, whether only furniture has it
     parts: list[str] = []
 
     def end_block() -> None:
@@ -59,9 +102,8 @@ def page_blocks(page: str) -> list[tuple[str, str, str]]:
         parts.clear()
         if text:
             block = [e for e in stack if e[0] not in INLINE]
-            name, branch, content, furniture = block[-1] if block else ("", "", False, False)
-            if not furniture:
-                found.append((content, branch, name, text))
+            name, branch, content, mark = block[-1] if block else ("", "", None, -1)
+            found.append((content, mark, branch, name, text))
 
     for token in TOKEN.finditer(page):
         name = token[3]
@@ -91,18 +133,24 @@ def page_blocks(page: str) -> list[tuple[str, str, str]]:
                     break
                 if stack[i][0] not in INLINE:
                     break
-        _, above, content, furniture = stack[-1] if stack else ("", "", False, False)
+        _, above, content, mark = stack[-1] if stack else ("", "", None, -1)
         label = " ".join(filter(None, (x for m in LABEL.findall(token[4]) for x in m))) if token[4] else ""
-        furniture = furniture or name in FURNITURE or name == "header" and not content or bool(label and name not in ("html", "body", *CONTENT) and FURNITURE_NAMES.search(label))
-        furniture = furniture or name == "article" and bool(label) and bool(re.search("comment|reply", label, re.I))
+        if name in CONTENT and content is None:
+            content = mark
+        sure = _furniture(name, label, content is not None)
+        if sure is not None:
+            marks.append((mark, sure))
+            mark = len(marks) - 1
         layout = name not in INLINE and name not in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "tr", "td", "th", "blockquote", "pre")
         branch = f"{above}/{name}.{re.sub('[0-9]+', '', label)}" if layout else above
         if token[4].endswith("/") and name in INLINE:
             continue
-        stack.append((name, branch, content or name in CONTENT, furniture))
+        stack.append((name, branch, content, mark))
     end_block()
-    marked = any(content for content, *_ in found)
-    return [(branch, name, text) for content, branch, name, text in found if content or not marked]
+    valid = _valid_marks(found, marks)
+    found = [b for b in found if not any(valid[m] for m in _around(b[1], marks))]
+    marked = any(content is not None for content, *_ in found)
+    return [(branch, name, text) for content, _, branch, name, text in found if content is not None or not marked]
 
 
 def _parse(pages: pa.Array) -> pa.Array:

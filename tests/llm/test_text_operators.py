@@ -219,6 +219,15 @@ def test_main_text_by_markup_and_by_site(spark):
     assert [got[i][0].startswith(f"Story {i}") for i in range(6)] == [True] * 6
 
 
+@pytest.mark.parametrize("wrapper", [
+    "div class='content-sidebar-wrap'", "div class='has-sidebar'", "div class='no-sidebar'", "div class='elementor-widget'", "form id=all", "div class=widget"])
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_names_of_wrappers_do_not_remove_the_text(wrapper, element):
+    page = (f"<body><{wrapper}><div class='site-footer'>Imprint</div><{element}><h1>Title</h1><p>The whole story.</p>"
+            f"<div class='post-comments'>Nice, and much longer than the story!</div></{element}></{wrapper.split()[0]}><nav>Home</nav>")
+    assert [text for *_, text in main_text.page_blocks(page)] == ["Title", "The whole story."]
+
+
 def test_boxes_repeated_inside_articles_go_and_repeated_articles_stay(spark):
     page = "<article><h1>Story {0}</h1><p>{1}</p><div class=box>Read our free letter</div><p>End {0}</p></article><div class=ad>Ad {2}</div>"
     rows = [(i, f"http://s.example/{i}", page.format(i, "more " * i, i)) for i in range(1, 7)]
