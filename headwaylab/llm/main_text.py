@@ -4,7 +4,7 @@ Pages of one site share a layout.  Merging their element trees gives a style
 tree whose branches are places of the layout.  A branch that shows the same
 text in the same shape on page after page is furniture; one that is different
 every time holds content.  That also finds boxes inside an article that the site
-repeats.  Adverts and menus can change on every page, which no comparison shows,
+repeats.  What only one page says stays, wherever it stands.  Adverts and menus can change on every page, which no comparison shows,
 so branches that the markup calls such (``nav``, ``class="ad"``) go beforehand.
 """
 
@@ -39,10 +39,7 @@ NAMES = (
 PLACES = r"site|main|page|post|entry|article|top|bottom|left|right|primary|secondary|global|mobile|links?|lists?|items?|posts?|box|bar|area|block|slot|unit|form|buttons?|icons?|text|\d+"
 FURNITURE_NAME = re.compile(rf"(?!(?:main|page|post|entry|article)[_-]+header)(?:(?:{PLACES})[_-]+)*(?:(?P<sure>{NAMES})|{WRAPPERS})\d*(?:[_-]+(?:{PLACES}|{NAMES}|{WRAPPERS})\d*)*", re.I)
 
-#: Into how many parts the pages of each site are dealt.
-SITE_SHARES = 256
-
-PAGE = "struct<blocks:array<struct<branch:bigint,text:string>>,branches:array<struct<page:bigint,branch:bigint,content:bigint,shape:bigint>>>"
+PAGE = "struct<page:bigint,blocks:array<struct<branch:bigint,text:string>>,branches:array<struct<page:bigint,branch:bigint,content:bigint,shape:bigint,part:double>>>"
 
 
 def _hash(value: str) -> int:
@@ -162,21 +159,27 @@ def _parse(pages: pa.Array) -> pa.Array:
             texts[branch].append(text)
             shapes[branch].append(name)
         same = _hash("\n".join(t for *_, t in blocks))
+        size = sum(len(t) for *_, t in blocks)
         out.append({
+            "page": same,
             "blocks": [{"branch": _hash(b), "text": t} for b, _, t in blocks],
-            "branches": [{"page": same, "branch": _hash(b), "content": _hash("\n".join(texts[b])), "shape": _hash(" ".join(shapes[b]))} for b in texts],
+            "branches": [{"page": same, "branch": _hash(b), "content": _hash("\n".join(texts[b])), "shape": _hash(" ".join(shapes[b])), "part": sum(map(len, texts[b])) / size} for b in texts],
         })
     block = pa.struct([("branch", pa.int64()), ("text", pa.string())])
-    branch = pa.struct([("page", pa.int64()), ("branch", pa.int64()), ("content", pa.int64()), ("shape", pa.int64())])
-    return pa.array(out, pa.struct([("blocks", pa.list_(block)), ("branches", pa.list_(branch))]))
+    branch = pa.struct([("page", pa.int64()), ("branch", pa.int64()), ("content", pa.int64()), ("shape", pa.int64()), ("part", pa.float64())])
+    return pa.array(out, pa.struct([("page", pa.int64()), ("blocks", pa.list_(block)), ("branches", pa.list_(branch))]))
 
 
 def _spread(branches: DataFrame, what: str) -> DataFrame:
-    """Entropy of ``what`` over the pages that have a branch: 0 if always alike, 1 if never."""
+    """Entropy of ``what`` over the pages that have a branch: 0 if always alike, 1 if never.
+
+    ``repeated`` is the share of these pages whose ``what`` another one has too.
+    """
     counts = branches.groupBy("host", "branch", what).agg(F.count("*").alias("n"))
-    total = counts.groupBy("host", "branch").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("s"))
+    total = counts.groupBy("host", "branch").agg(
+        F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("s"), F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("r"))
     entropy = (F.log("pages") - F.col("s") / F.col("pages")) / F.log("pages")
-    return total.where("pages > 1").select("host", "branch", "pages", entropy.alias(what))
+    return total.where("pages > 1").select("host", "branch", "pages", entropy.alias(what), (F.col("r") / F.col("pages")).alias("repeated"))
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", min_pages: int = 4, least: float = 0.4) -> DataFrame:
@@ -185,7 +188,10 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", mi
     Blocks are in page order with an empty line between them, white space inside
     a block is one space.  A branch of a site's layout is furniture if at least
     ``min_pages`` different pages have it and the mean entropy of its text and
-    of its shape over them is under ``least``.  Pages with equal blocks count
+    of its shape over them is under ``least``.  A page loses its text there only
+    if another page has the same.  Where at most half of the pages repeat
+    theirs, the branch may hold articles that some pages share: such text stays
+    if it is more than half of the page.  Pages with equal blocks count
     once, so an article that a site shows at many addresses stays.  Null and
     empty pages have an empty text.  Pages without a url form a site of their
     own.  Input columns named ``text`` and ``n_chars`` are replaced.
@@ -195,14 +201,21 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", mi
     seen = pages.select(host.alias("host"), parsed.alias("parsed"))
     # A plain explode would filter out empty pages first, and parse all pages twice for it.
     branches = seen.select("host", F.explode_outer("parsed.branches").alias("b")).select("host", "b.*").distinct()
-    both = _spread(branches, "content").join(_spread(branches, "shape").drop("pages"), ["host", "branch"])
+    both = _spread(branches, "content").join(_spread(branches, "shape").drop("pages", "repeated"), ["host", "branch"])
     low = both.where((F.col("pages") >= min_pages) & (F.col("content") + F.col("shape") < 2 * least))
-    low = low.groupBy("host").agg(F.collect_list("branch").alias("furniture"))
-    # A large site's pages are spread over many tasks, each of which gets the site's short list.
-    low = low.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SITE_SHARES - 1))))
-    share = F.pmod(F.xxhash64(url, html), F.lit(SITE_SHARES)).cast("int")
-    rows = pages.select(F.struct("*").alias("row"), host.alias("host"), share.alias("share"), parsed["blocks"].alias("blocks"))
-    joined = rows.join(low, ["host", "share"], "left")
+    low = low.select("host", "branch", (F.col("repeated") > 0.5).alias("common"))
+    texts = branches.groupBy("host", "branch", "content").agg(F.count("*").alias("n")).where("n > 1").join(low, ["host", "branch"])
+    texts = texts.select(*[F.col(c).alias(f"{c}_of") for c in ("host", "branch", "content")], "common")
+    # Null-safe here and below, as a filter for one join alone would have the pages parsed once more.
+    same = [F.col(c) == F.col(f"{c}_of") for c in ("host", "branch")]
+    shared = branches.join(texts, [*same, F.col("content").eqNullSafe(F.col("content_of"))])
+    lists = shared.groupBy("host", "page").agg(
+        F.collect_list(F.when(F.col("common"), F.col("branch"))).alias("common"), F.collect_list(F.when(~F.col("common"), F.col("branch"))).alias("rare"),
+        F.sum(F.when(~F.col("common"), F.col("part")).otherwise(0)).alias("part"))
+    furniture = F.when(F.col("part") > 0.5, F.col("common")).otherwise(F.concat("common", "rare"))
+    lists = lists.select(F.col("host").alias("host_of"), F.col("page").alias("page_of"), furniture.alias("furniture")).where(F.size("furniture") > 0)
+    rows = pages.select(F.struct("*").alias("row"), host.alias("host"), parsed["page"].alias("page"), parsed["blocks"].alias("blocks"))
+    joined = rows.join(lists, (F.col("host") == F.col("host_of")) & F.col("page").eqNullSafe(F.col("page_of")), "left")
     stays = lambda b: F.col("furniture").isNull() | ~F.array_contains("furniture", b["branch"])
     text = F.array_join(F.transform(F.filter("blocks", stays), lambda b: b["text"]), "\n\n")
     kept = [F.col("row")[c].alias(c) for c in pages.columns if c.lower() not in ("text", "n_chars")]

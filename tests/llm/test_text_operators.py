@@ -238,6 +238,15 @@ def test_boxes_repeated_inside_articles_go_and_repeated_articles_stay(spark):
     assert {got[10 + i] for i in range(6)} == {"Story one\n\nsame text\n\nRead our free letter\n\nEnd one"}
 
 
+@pytest.mark.parametrize("n_pages, n_alike", [(4, 2), (30, 10)])
+def test_near_copies_of_a_page_do_not_cost_a_site_its_articles(spark, n_pages, n_alike):
+    page = "<div class=date>Day {0}</div><div class=body><p>{1}</p></div><div class=box>Read our free letter</div>"
+    texts = ["The same long story on several pages." if i < n_alike else f"Story number {i} is on one page only." for i in range(n_pages)]
+    rows = [(i, f"http://s.example/{i}", page.format(i, text)) for i, text in enumerate(texts)]
+    out = main_text.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    assert {r["page_id"]: r["text"] for r in out.collect()} == {i: f"Day {i}\n\n{text}" for i, text in enumerate(texts)}
+
+
 def test_licences_in_other_spelling(spark):
     texts = ["RELEASED under the M.I.T. Licence", "Copyright (c) 2020 Someone\nreleased under the MIT licence", "Prose.\nReleased under the MIT License.", "MIT"]
     out = licences.find_licences(documents(spark, list(enumerate(texts))), licences.known_licences(spark, {"MIT": ["Released under the MIT License."]}))
