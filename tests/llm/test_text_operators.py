@@ -228,6 +228,11 @@ def test_names_of_wrappers_do_not_remove_the_text(wrapper, element):
     assert [text for *_, text in main_text.page_blocks(page)] == ["Title", "The whole story."]
 
 
+def test_text_after_an_empty_icon_stays():
+    page = "<p>One <svg class='i' />two</p><svg><path d=''/><text>no</text></svg><p>Three</p>"
+    assert [text for *_, text in main_text.page_blocks(page)] == ["One two", "Three"]
+
+
 def test_boxes_repeated_inside_articles_go_and_repeated_articles_stay(spark):
     page = "<article><h1>Story {0}</h1><p>{1}</p><div class=box>Read our free letter</div><p>End {0}</p></article><div class=ad>Ad {2}</div>"
     rows = [(i, f"http://s.example/{i}", page.format(i, "more " * i, i)) for i in range(1, 7)]
