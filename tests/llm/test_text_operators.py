@@ -6,6 +6,7 @@ All texts are made up for these tests.
 import os
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -258,6 +259,17 @@ def test_licences_in_other_spelling(spark):
     assert found(out, "doc_id", "whole_licence", "n_notices") == [(0, None, 0), (1, "MIT", 1), (2, None, 1), (3, None, 0)]
 
 
+def test_whole_licence_files_with_other_owners_and_line_breaks(spark):
+    texts, rows = licences.licence_texts(), []
+    for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Apache-2.0", "MPL-2.0"):
+        for width in (50, 64, 79, 10_000):
+            paragraphs = [textwrap.fill(p, width) for p in re.split(r"\n\s*\n", texts[name][0].replace("the copyright holder nor", "Some Firm nor"))]
+            rows.append((f"{name} {width}", "Copyright (c) 2031 Someone Else\nAll rights reserved.\n\n" + "\n\n".join(paragraphs)))
+    rows.append(("MIT titled", "The MIT License (MIT)\n\nCopyright © 2031 Someone Else\n\n" + texts["MIT"][0]))
+    out = licences.find_licences(spark.createDataFrame(rows, "doc_id string, text string"), licences.known_licences(spark))
+    assert {r["doc_id"]: r["whole_licence"] for r in out.collect()} == {i: i.split()[0] for i, _ in rows}
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"word{i}" for i in range(400))
     rows = [(3, text), (2, text + " end"), (2, text + " end"), (None, text), (7, "something else entirely here"), (None, "alone without an id")]
