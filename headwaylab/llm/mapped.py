@@ -9,10 +9,25 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
+
+from headwaylab.session import shared_dir
+
+#: Rows in one part of a stored table, about.
+ROWS_PER_PART = 20_000_000
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """The address of a new folder for one run's files, in the folder that the cluster shares."""
+    shared = shared_dir(spark)
+    return f"{shared if '://' in shared or shared.startswith('file:') else 'file://' + shared}/{name}/{uuid.uuid4().hex}"
 
 
 def write_column(folder: str, name: str, part: int, values: np.ndarray) -> None:
@@ -90,3 +105,25 @@ class SortedTable:
             for c in names:
                 found[c][own] = self.column(p, c)[places[own] - before[p]]
         return found
+
+
+def store_sorted(rows: DataFrame, name: str, columns: dict[str, type]) -> SortedTable:
+    """Store a table by its non-negative column ``key``, which must not repeat, with some number columns."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, name)
+    rows.select("key", *columns).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = list(batches)
+        if sum(b.num_rows for b in table):
+            part = TaskContext.get().partitionId()
+            kinds = {"key": np.uint64} | columns
+            found = {c: np.concatenate([b[c].to_numpy().astype(t) for b in table]) for c, t in kinds.items()}
+            for c, values in found.items():
+                write_column(folder, f"{name}-{c}", part, values)
+            yield pa.RecordBatch.from_pylist([{"part": part, "low": int(found["key"][0]), "rows": len(found["key"])}])
+
+    sorted_rows = rows.repartitionByRange(rows.count() // ROWS_PER_PART + 1, "key").sortWithinPartitions("key")
+    done = sorted_rows.mapInArrow(store, "part bigint, low bigint, rows bigint").toPandas().sort_values("low")
+    return SortedTable(folder, name, columns, done["low"].to_numpy().astype(np.uint64), done["rows"].to_numpy(np.int64), done["part"].tolist())
