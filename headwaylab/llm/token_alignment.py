@@ -11,6 +11,7 @@ document gets the measures of its text.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -19,9 +20,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from headwaylab.llm.mapped import SortedTable, new_folder, store_sorted
 
@@ -30,8 +31,12 @@ SLICE_CHARS = 1_000_000
 #: Texts that make up over one part in this many of all rows are joined apart; there are fewer than this many of them.
 HOT_PART = 1_000
 _B_BITS = 32
+#: Where byte-level vocabularies cut a text before joining bytes.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-ALIGNED = "struct<n_a:bigint,n_b:bigint,n_groups:bigint,groups_sha256:string,linked_a:array<int>,linked_b:array<int>>"
+ALIGNED = ("digest string, copies bigint, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, "
+           "linked_a array<int>, linked_b array<int>")
+_TYPES = {"groups_sha256": pa.string(), "linked_a": pa.list_(pa.int32()), "linked_b": pa.list_(pa.int32())}
 MEASURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
@@ -66,13 +71,19 @@ class TokenizerPair:
     def open(self) -> tuple:
         """Both tokenizers, the bytes of every id of each, and the texts of ids with each separator."""
         if self._open is None:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            a, b = Tokenizer.from_str(self.byte_level), sentencepiece.SentencePieceProcessor(model_proto=self.pieces)
-            a.encode_special_tokens = True
+            model = json.loads(self.byte_level)
+            cut = model["pre_tokenizer"] or {}
+            if model["normalizer"] or cut.get("type") != "ByteLevel" or cut.get("add_prefix_space") or not cut.get("use_regex", True):
+                raise ValueError("the first vocabulary must be byte-level and take texts as they are")
             alphabet = byte_alphabet()
-            a_bytes = [b""] * a.get_vocab_size()
-            for token, i in a.get_vocab().items():
-                a_bytes[i] = bytes(alphabet[c] for c in token) if all(c in alphabet for c in token) else b""
+            ranks = {bytes(alphabet[c] for c in t): i for t, i in model["model"]["vocab"].items() if all(c in alphabet for c in t)}
+            for special in model["added_tokens"]:
+                ranks.pop(special["content"].encode(), None)
+            a = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+            a_bytes = [b""] * (max(ranks.values()) + 1)
+            for token, i in ranks.items():
+                a_bytes[i] = token
+            b = sentencepiece.SentencePieceProcessor(model_proto=self.pieces)
             b_bytes = [b""] * b.get_piece_size()
             for i in range(len(b_bytes)):
                 if b.is_byte(i):
@@ -88,11 +99,10 @@ class TokenizerPair:
         """Groups and links of each text; nothing where the tokens don't spell the text with a space before it."""
         a, b, a_bytes, b_bytes, labels, size = self.open()
         spaced = [" " + t for t in texts]
-        a_ids = [np.array(e.ids, np.int64) for e in a.encode_batch(spaced, add_special_tokens=False)]
+        a_ids = [np.array(a.encode_ordinary(t), np.int64) for t in spaced]
         b_ids = [np.array(ids, np.int64) for ids in b.encode(texts, num_threads=1)]
-        wanted = [t.encode() for t in spaced]
-        good = np.flatnonzero([
-            t != " " and _spell(a_bytes, x) == w == _spell(b_bytes, y) for t, w, x, y in zip(spaced, wanted, a_ids, b_ids)])
+        wanted = [t.encode() if t != " " else None for t in spaced]
+        good = np.flatnonzero([w == x == y for w, x, y in zip(wanted, _spell(a_bytes, a_ids), _spell(b_bytes, b_ids))])
         out: list[dict] = [{"n_a": 0, "n_b": 0, "n_groups": 0, "groups_sha256": "", "linked_a": [], "linked_b": []} for _ in texts]
         if not len(good):
             return out
@@ -122,11 +132,12 @@ class TokenizerPair:
         return out
 
 
-def _spell(table: pa.Array, ids: np.ndarray) -> bytes:
-    if not len(ids):
-        return b""
-    joined = pc.take(table, pa.array(ids))
-    return joined.buffers()[2].to_pybytes()[: pc.sum(pc.binary_length(joined)).as_py()]
+def _spell(table: pa.Array, ids: list[np.ndarray]) -> Iterator[bytes]:
+    """The bytes that each text's ids stand for."""
+    joined = pc.take(table, pa.array(np.concatenate(ids)))
+    at = np.append(0, np.cumsum(pc.binary_length(joined).to_numpy()))[np.cumsum([0, *map(len, ids)])].tolist()
+    data = memoryview(joined.buffers()[2] or b"")
+    return (data[i:j].tobytes() for i, j in zip(at, at[1:]))
 
 
 def align_distinct(docs: DataFrame, pair: TokenizerPair, text: str = "text") -> DataFrame:
@@ -139,23 +150,18 @@ def align_distinct(docs: DataFrame, pair: TokenizerPair, text: str = "text") ->
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(pair)
 
-    def align(texts: pa.Array) -> pa.Array:
-        found, some, chars = [], [], 0
-        for t in texts.to_pylist():
-            some.append(t)
-            chars += len(t)
-            if chars > SLICE_CHARS:
-                found += shared.value.align(some)
-                some, chars = [], 0
-        found += shared.value.align(some) if some else []
-        ints = pa.list_(pa.int32())
-        columns = {"n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "groups_sha256": pa.string(), "linked_a": ints, "linked_b": ints}
-        return pa.StructArray.from_arrays([pa.array([r[c] for r in found], kind) for c, kind in columns.items()], list(columns))
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.cumsum(pc.utf8_length(batch["text"]).to_numpy(zero_copy_only=False)) // SLICE_CHARS
+            cuts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(ends)]
+            for part in (batch.slice(i, j - i) for i, j in zip(cuts, cuts[1:]) if j > i):
+                rows = shared.value.align(part["text"].to_pylist())
+                found = {c: pa.array([r[c] for r in rows], _TYPES.get(c, pa.int64())) for c in rows[0]}
+                yield pa.RecordBatch.from_pydict({"digest": part["digest"], "copies": part["copies"], **found})
 
     texts = docs.select(F.col(text).alias("text")).where("text <> ''").groupBy("text").agg(F.count("*").alias("copies"))
-    aligned = texts.select(F.sha2("text", 256).alias("digest"), "copies", F.arrow_udf(align, ALIGNED)("text").alias("found"))
     folder = new_folder(spark, "aligned")
-    aligned.select("digest", "copies", "found.*").write.parquet(folder)
+    texts.select("text", F.sha2("text", 256).alias("digest"), "copies").mapInArrow(align, ALIGNED).write.parquet(folder)
     return spark.read.parquet(folder)
 
 
