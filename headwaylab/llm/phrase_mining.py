@@ -31,8 +31,8 @@ LONGEST = 5
 PIECE_END = words.byte_set(b".,;:!?\n\x0b\x0c\r")
 WORD = ~(PIECE_END | words.byte_set(b" \t"))
 #: Characters of text behind each range of phrases, and words gathered before a task hands on its counts.
-CHARS_PER_RANGE = 64_000_000
-WORDS_AT_A_TIME = 2_000_000
+CHARS_PER_RANGE = 16_000_000
+WORDS_AT_A_TIME = 500_000
 ROOT = np.uint64(1)
 _TO_32 = np.uint64(32)
 
