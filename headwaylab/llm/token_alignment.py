@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 from headwaylab.llm.mapped import SortedTable, new_folder, store_sorted
 
 #: Characters encoded at a time.
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 500_000
+#: Linked tokens compared at a time.
+SLICE_LINKS = 1_000_000
 #: Texts that make up over one part in this many of all rows are joined apart; there are fewer than this many of them.
 HOT_PART = 1_000
 _B_BITS = 32
@@ -165,21 +167,25 @@ def align_distinct(docs: DataFrame, pair: TokenizerPair, text: str = "text") ->
     return spark.read.parquet(folder)
 
 
-def _pairs(linked_a: pa.Array, linked_b: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A number for each pair of linked ids, and how many each text has."""
-    a, b = (x.combine_chunks() if isinstance(x, pa.ChunkedArray) else x for x in (linked_a, linked_b))
-    return a.flatten().to_numpy().astype(np.int64) << _B_BITS | b.flatten().to_numpy(), pc.list_value_length(a).to_numpy()
+def _pairs(linked_a: pa.Array, linked_b: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Texts ``i`` to ``j - 1`` at a time: a number for each pair of linked ids, and how many each text has."""
+    sizes = pc.list_value_length(linked_a).to_numpy(zero_copy_only=False).astype(np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_LINKS)) + 1).tolist(), len(sizes)]
+    for i, j in zip(cuts, cuts[1:]):
+        if j > i:
+            a, b = (x.slice(i, j - i).flatten().to_numpy() for x in (linked_a, linked_b))
+            yield i, j, a.astype(np.int64) << _B_BITS | b, sizes[i:j]
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
     """How often each pair of ids is linked in all documents: ``a``, ``b``, ``n`` and whether that is B's highest (``best``)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs, sizes = _pairs(batch["linked_a"], batch["linked_b"])
-            if len(pairs):
+            copies = batch["copies"].to_numpy()
+            for i, j, pairs, sizes in _pairs(batch["linked_a"], batch["linked_b"]):
                 order = np.argsort(pairs, kind="stable")
                 keys, first = np.unique(pairs[order], return_index=True)
-                n = np.add.reduceat(np.repeat(batch["copies"].to_numpy(), sizes)[order], first)
+                n = np.add.reduceat(np.repeat(copies[i:j], sizes)[order], first) if len(keys) else first
                 yield pa.RecordBatch.from_arrays([pa.array(keys >> _B_BITS), pa.array(keys & (1 << _B_BITS) - 1), pa.array(n)], ["a", "b", "n"])
 
     counts = aligned.select("copies", "linked_a", "linked_b").mapInArrow(count, "a bigint, b bigint, n bigint")
@@ -193,12 +199,15 @@ def _measure(aligned: DataFrame, links: SortedTable) -> DataFrame:
     shared = aligned.sparkSession.sparkContext.broadcast(links)
 
     def measure(linked_a: pa.Array, linked_b: pa.Array) -> pa.Array:
-        pairs, sizes = _pairs(linked_a, linked_b)
-        keys, at = np.unique(pairs, return_inverse=True)
-        found = shared.value.find(keys.astype(np.uint64))[1]
-        before = np.append(0, np.cumsum(sizes))
-        sums = [np.append(0, np.cumsum(found[c][at]))[before] for c in ("best", "n")]
-        return pa.StructArray.from_arrays([pa.array(sizes.astype(np.int64)), *(pa.array(np.diff(s)) for s in sums)], ["n_links", "n_best", "count_sum"])
+        out = np.zeros((3, len(linked_a)), np.int64)
+        for i, j, pairs, sizes in _pairs(linked_a, linked_b):
+            keys, at = np.unique(pairs, return_inverse=True)
+            found = shared.value.find(keys.astype(np.uint64))[1]
+            ends = np.cumsum(sizes)
+            for row, values in zip(out[1:], (found["best"], found["n"])):
+                row[i:j] = np.diff(np.append(0, np.cumsum(values[at]))[np.append(0, ends)])
+            out[0, i:j] = sizes
+        return pa.StructArray.from_arrays([pa.array(x) for x in out], ["n_links", "n_best", "count_sum"])
 
     kind = "struct<n_links:bigint,n_best:bigint,count_sum:bigint>"
     return aligned.withColumn("agreement", F.arrow_udf(measure, kind)("linked_a", "linked_b")).select("*", "agreement.*").drop("agreement")
