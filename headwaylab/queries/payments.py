@@ -132,7 +132,7 @@ def payment_info_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     # The payment list has one row per merged route and window: small.
     write_delimited(rendered, path, ordered_text("park_name", "branch_code", "route_code_2", "tstart"))
     schema = rendered.schema
-    return read_delimited(spark, path, schema, trim=False)
+    return read_delimited(spark, path, schema, trim=False, multiline=True)
 
 
 def strict_group_mean(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from headwaylab.operators import assignment as asg
 from headwaylab.operators.common import number_rows, ordered_text
+from headwaylab.operators.roster import staged_stage_strata
 from headwaylab.plans import payment_schedule as ps
 from headwaylab.plans import randomisation as rnd
 from headwaylab.session import new_run_dir
@@ -50,17 +51,27 @@ def sample_half_coin(spark: SparkSession, tables_dir: str, seed: int = asg.STUDY
     return groups.where(F.col("group") == F.lit(asg.TREATMENT)).select("phase", "branch_code", "strata")
 
 
-def randomise_from_roster(spark: SparkSession, tables_dir: str, seed: int = asg.STUDY_SEED) -> DataFrame:
-    """A round's whole randomisation: list eligible stages, check keys, assign."""
-    roster = read_table(spark, tables_dir, "route_roster")
-    out_dir = new_run_dir(spark, "randomise_from_roster")
-    stage_list = ps.single_sheet_stage_strata(roster)
+def _randomise(spark: SparkSession, stage_list: DataFrame, job: str, seed: int) -> DataFrame:
+    """Write a round's stage list, then its treatment groups and the rejected units."""
+    out_dir = new_run_dir(spark, job)
     stage_list.write.parquet(f"{out_dir}/stage_strata")
     written = spark.read.parquet(f"{out_dir}/stage_strata")
     groups, quarantine = rnd.roster_assignment(written, seed)
     return rnd.write_assignment(spark, groups, quarantine, out_dir)
 
 
+def randomise_from_roster(spark: SparkSession, tables_dir: str, seed: int = asg.STUDY_SEED) -> DataFrame:
+    """A round's whole randomisation: list eligible stages, check keys, assign."""
+    stages = ps.single_sheet_stage_strata(read_table(spark, tables_dir, "route_roster"))
+    return _randomise(spark, stages, "randomise_from_roster", seed)
+
+
+def randomise_two_sheet_round(spark: SparkSession, tables_dir: str, seed: int = asg.STUDY_SEED) -> DataFrame:
+    """The randomisation of a round kept on two sheets: stages of included routes, half of each stratum treated."""
+    stages = staged_stage_strata(*tables(spark, tables_dir, "stage_roster", "route_list"))
+    return _randomise(spark, stages, "randomise_two_sheet_round", seed)
+
+
 def unit_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrolment keys found on more than one row, with how their rows differ."""
     enrolled = read_table(spark, tables_dir, "enrolled_stages")

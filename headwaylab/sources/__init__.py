@@ -1,6 +1,7 @@
 """Table sources and sinks with declared schemas."""
 
+from headwaylab.sources.sheets import import_sheets, read_sheet
 from headwaylab.sources.tables import SCHEMAS, read_table, tables
 from headwaylab.sources.text import read_delimited, write_delimited
 
-__all__ = ["SCHEMAS", "read_delimited", "read_table", "tables", "write_delimited"]
+__all__ = ["SCHEMAS", "import_sheets", "read_delimited", "read_sheet", "read_table", "tables", "write_delimited"]
