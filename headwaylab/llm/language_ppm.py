@@ -8,7 +8,6 @@ The text's language is the one whose frozen statistics give it the shortest code
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +21,6 @@ from headwaylab.llm.folds import fold
 
 #: Bytes of context: a symbol is looked up after this many others.
 DEPTH = 3
-LETTER = re.compile(r"[^\W\d_]")
 #: Letters in lower case; all other ASCII characters say nothing about language and become spaces.
 SYMBOL = np.array([c if c >= 128 else c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 else 32 for c in range(256)], np.uint8)
 
@@ -151,7 +149,7 @@ def predict_language(docs: DataFrame, model: LanguageModel | None, text: str = "
     model = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: pa.Array) -> pa.Array:
-        spoken = np.array([bool(LETTER.search(t.as_py() or "")) for t in texts], bool)
+        spoken = np.array([any(map(str.isalpha, t.as_py() or "")) for t in texts], bool)
         if model.value is None or not len(texts):
             best, score = [None] * len(texts), np.zeros(len(texts))
         else:

@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from headwaylab.operators.common import number_rows
 
 _DOC = ["doc", "copy"]
+#: What separates words, line ends of other systems included.
+BLANKS = " \t\n\x0b\x0c\r"
 
 
 def _lines(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
     """One row per line that has a word: its number among them (``seq``) and among all (``line_no``)."""
-    numbered = F.transform(F.split(F.col(text), "\n"), lambda x, i: F.struct(i.alias("no"), F.trim(x).alias("line")))
+    numbered = F.transform(F.split(F.col(text), "\n"), lambda x, i: F.struct(i.alias("no"), F.btrim(x, F.lit(BLANKS)).alias("line")))
     filled = docs.select(F.col(doc_id).alias("doc"), F.xxhash64(text).alias("copy"),
                          F.posexplode(F.filter(numbered, lambda x: x["line"] != "")).alias("seq", "x"))
     return filled.select(*_DOC, "seq", F.col("x.no").alias("line_no"), F.xxhash64("x.line").alias("line"),

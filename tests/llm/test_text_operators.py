@@ -10,6 +10,7 @@ import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -277,3 +278,31 @@ def test_one_document_of_each_group_stays(spark):
     groups = simhash.near_groups(documents(spark, rows))
     assert groups.where("doc_id = 3").first()["component_id"] == 2
     assert found(out, "doc_id") == [(2,), (7,), (None,)]
+
+
+@pytest.mark.parametrize("tag, closed", [("<img alt=it's src=x>", ""), ('<a href="x"">', "</a>"), ('<b title="a > b">', "</b>"), ("<i title='>' x=\">\">", "</i>")])
+def test_stray_quotes_in_tags_cost_no_text(tag, closed):
+    pages = pa.array([f"<article><p>One {tag}two{closed} isn't lost</p><p>It's all there</p></article>"])
+    found = [m.group() for m in main_text.TOKEN.finditer(pages[0].as_py()) if not m.group().startswith("<")]
+    assert "".join(found) == "One two isn't lostIt's all there"
+
+
+def test_unclosed_tags_with_many_values_take_no_time():
+    page = "<a " + "x=\"1\" y='2' " * 5000
+    assert sum(len(m.group()) for m in main_text.TOKEN.finditer(page)) == len(page)
+
+
+@pytest.mark.parametrize("blank", ["", "\r", "\t", " \x0b\x0c\r"])
+def test_line_ends_and_tabs_count_as_no_words(spark, blank):
+    """Two shared passages, of 48 and of 52 words, with blanks around every line."""
+    short, long = ([f"{kind} {i} w w" for i in range(n)] for kind, n in (("short", 12), ("long", 13)))
+    rows = [(i, "\n".join(blank + x + blank for x in [f"own {i}", *short, f"mid {i}", *long])) for i in (1, 2)]
+    out = {r["doc_id"]: r["text"] for r in repeated_lines.delete_repeated_passages(documents(spark, rows)).collect()}
+    assert out[1] == rows[0][1]
+    assert [x.strip() for x in out[2].split("\n") if x.strip()] == ["own 2", *short, "mid 2"]
+
+
+def test_numbers_and_signs_are_no_language(spark):
+    docs = documents(spark, [(1, "½ 100"), (2, "² 3 ① 4"), (3, "été"), (4, "12 a")])
+    model = language_ppm.learn_languages(documents(spark, [(9, "l'été à la mer")]).withColumn("lang", F.lit("fr")))
+    assert found(language_ppm.predict_language(docs, model), "doc_id", "lang_pred") == [(1, "und"), (2, "und"), (3, "fr"), (4, "fr")]
