@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headwaylab.operators import departures as dep
 from headwaylab.operators import payments as pay
+from headwaylab.operators.coverage import unobserved_hours
+from headwaylab.operators.periods import add_days, period_quartiles, stored_days, weeks_of
+from headwaylab.operators.roster import prepare_roster
 from headwaylab.plans import payment_schedule as ps
 from headwaylab.plans.run_log import commit_run, latest_run, new_run_id
 from headwaylab.session import new_run_dir, output_dir
@@ -70,6 +75,27 @@ def approx_headway_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
     return dep.approx_headway_quantiles(dep.headway_gaps(_usable(spark, tables_dir)), accuracy)
 
 
+def headway_quartiles_by_period(spark: SparkSession, tables_dir: str,
+                                periods: Sequence[tuple[str, str]] | None = None) -> DataFrame:
+    """Headway quartiles per route and hour for each period, from a store of daily summaries.
+
+    ``periods`` lists first and last dates as ``YYYY-MM-DD``; by default every
+    calendar week with a headway is one.
+    """
+    store = f"{new_run_dir(spark, 'headway_days')}/days"
+    add_days(dep.headway_gaps(_usable(spark, tables_dir)), store)
+    days = stored_days(spark, store)
+    if periods is None:
+        return period_quartiles(days, weeks_of(days))
+    chosen = spark.createDataFrame(list(periods), "first_date string, last_date string")
+    return period_quartiles(days, chosen.select(*(F.col(c).cast("date").alias(c) for c in chosen.columns)))
+
+
+def unobserved_stage_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Treatment hours of each stage and date in which no departure was recorded."""
+    return unobserved_hours(_usable(spark, tables_dir), prepare_roster(read_table(spark, tables_dir, "route_roster")))
+
+
 def hourly_departure_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Departures, vehicles and passengers per route, date and hour."""
     return dep.hourly_counts(_usable(spark, tables_dir))
