@@ -22,19 +22,35 @@ from headwaylab.llm.simhash import one_per_group
 from headwaylab.session import shared_dir
 
 
+#: Benchmark items of fewer words, such as one-word answers, say nothing about where a text comes from.
+LEAST_ITEM_WORDS = 10
+ITEM_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+
+
+def _apart(docs: DataFrame) -> DataFrame:
+    """Ids and texts, all other columns packed into one, so that none clashes with what a stage adds."""
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *(c for c in docs.columns if c not in ("doc_id", "text"))).alias("own_columns"))
+
+
+def _whole(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns that :func:`_apart` packed, in their order."""
+    return docs.select(*(c if c in ("doc_id", "text") else F.col("own_columns")[c].alias(c) for c in columns))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents whose quality is above the cut learned from two thirds of the labels."""
     labels = spark.read.parquet(f"{tables}/labels.parquet").where(fold(F.col("doc_id"), 3) != 1)
     model = learn_quality(docs, labels)
-    return score_quality(docs, model, name="quality_score").where("quality_score >= 0.5").select(*docs.columns)
+    return _whole(score_quality(_apart(docs), model, name="quality_score").where("quality_score >= 0.5"), docs.columns)
 
 
 def delete_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without passages that an earlier one has; those left without any text go."""
-    short = delete_repeated_passages(docs.withColumn("whole_chars", F.length("text")))
+    short = delete_repeated_passages(_apart(docs).withColumn("whole_chars", F.length("text")))
     changed = F.length("text") < F.col("whole_chars")
     short = short.where(~F.coalesce(changed & (F.trim("text") == ""), F.lit(False)))
-    return short.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    n_chars = F.when(changed, F.length("text").cast("long")).otherwise(F.col("own_columns.n_chars"))
+    return _whole(short.withColumn("own_columns", F.col("own_columns").withField("n_chars", n_chars)), docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -43,9 +59,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that share no ten words with the benchmark."""
+    """Documents that share no ten words with the benchmark; shorter items cost no document."""
     items = spark.read.parquet(f"{tables}/benchmark.parquet")
-    return mark_benchmark(docs, items).where("n_hit = 0").select(*docs.columns)
+    items = items.where(F.size(F.regexp_extract_all("text", F.lit(ITEM_WORD), F.lit(0))) >= LEAST_ITEM_WORDS)
+    return _whole(mark_benchmark(_apart(docs), items).where("n_hit = 0"), docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
