@@ -117,11 +117,15 @@ def merged_hourly(pooled_with_targets: DataFrame, key: Sequence[str],
     )
 
 
-def paid_seats(hourly: DataFrame, *by: str) -> DataFrame:
-    """Per route code (or other columns): highest fare, rounded mean seats and payment value."""
+def paid_seats(hourly: DataFrame, *by: str, **more: Column) -> DataFrame:
+    """Per route code (or other columns): highest fare, rounded mean seats and payment value.
+
+    ``more`` names further aggregates of the same rows.
+    """
     agg = hourly.groupBy(*by).agg(
         F.max("max_route_fare").alias("max_route_fare"),
         F.avg("calculated_payments").alias("_mean_seats"),
+        *[value.alias(name) for name, value in more.items()],
     )
     seats = round_half_even_multiple(F.col("_mean_seats"), 1).cast("long")
     return agg.select(
@@ -129,6 +133,7 @@ def paid_seats(hourly: DataFrame, *by: str) -> DataFrame:
         "max_route_fare",
         seats.alias("paid_seats"),
         (seats.cast("double") * F.col("max_route_fare")).alias("payment_value"),
+        *more,
     )
 
 
@@ -182,3 +187,18 @@ def payments_by_terms(pooled: DataFrame, key: Sequence[str], code_col: str,
         paid.withColumn("extra_payment", F.col("payment_value") - usual_payment)
         .where("_wanted").select(*names, code_col, "paid_seats", "payment_value", "extra_payment")
     )
+
+
+def payment_options(pooled: DataFrame, key: Sequence[str], code_col: str, ratios: Sequence[float],
+                    terms: Terms = Terms()) -> DataFrame:
+    """What each target ``ratio`` would cost per route code, and the waiting it would save.
+
+    ``saved_minutes`` is the mean, over hours that need seats or have some to
+    spare, of the 75th percentile headway minus the target.
+    """
+    shares = F.array(*[F.lit(r) for r in sorted({float(r) for r in ratios})])
+    rows = pooled.withColumn("ratio", F.explode(shares))
+    hourly = merged_hourly(with_targets(rows, [*key, "ratio"], F.col("ratio"), terms.step), [*key, "ratio"], terms.capacity)
+    counted = F.col("calculated_payments").isNotNull()
+    saved = F.avg(F.when(counted, F.col("p75_oaf") - F.col("target_freq_route")))
+    return paid_seats(hourly, code_col, "ratio", saved_minutes=saved).select(code_col, "ratio", "payment_value", "saved_minutes")

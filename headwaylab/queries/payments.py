@@ -12,6 +12,7 @@ from headwaylab.operators import audits
 from headwaylab.operators import headways as hw
 from headwaylab.operators import payments as pay
 from headwaylab.operators import roster as ro
+from headwaylab.operators.budget import choose_within_budget
 from headwaylab.operators.common import ordered_text, strict_mean
 from headwaylab.plans import payment_schedule as ps
 from headwaylab.plans.study_outputs import store_row_counts, write_study_round
@@ -25,6 +26,8 @@ STUDY_RESTRICTION = ("95: Mengo-Rubaga-Kosovo-Lusaze", "meng_0001_n")
 ROUND_NAMES = ("single_sheet", "two_sheet")
 # Settings compared before a round is fixed.
 COMPARED_TERMS = tuple(pay.Terms(ratio, 5, capacity) for ratio in (0.4, 0.5, 0.6) for capacity in (14, 20))
+# Target ratios that a budget is divided among.
+OFFERED_RATIOS = (0.4, 0.5, 0.6)
 
 
 def _single(spark, tables_dir, restrictions=(), terms=pay.Terms()):
@@ -75,6 +78,27 @@ def round_cost_by_settings(spark: SparkSession, tables_dir: str,
     return pay.payments_by_terms(pooled, ps.SINGLE_KEY, "route_code_2", settings)
 
 
+def targets_within_budget(spark: SparkSession, tables_dir: str, budget: float | None = None,
+                          ratios: Sequence[float] = OFFERED_RATIOS) -> DataFrame:
+    """Each merged route's target ratio, chosen so that a budget cuts long waits the most.
+
+    Without a ``budget`` the round may cost half of what it would under the
+    study's own ratio.  A route without payment has a null ratio.
+    """
+    stats, roster = tables(spark, tables_dir, "headway_stats", "route_roster")
+    pooled = pay.pool_routes(ps.single_sheet_route_hourly(stats, roster), ps.SINGLE_KEY)
+    path = f"{new_run_dir(spark, 'targets_within_budget')}/options"
+    pay.payment_options(pooled, ps.SINGLE_KEY, "route_code_2", [*ratios, pay.TARGET_RATIO]).write.parquet(path)
+    options = spark.read.parquet(path)
+    if budget is None:
+        usual = options.where((F.col("ratio") == pay.TARGET_RATIO) & (F.col("payment_value") >= 0))
+        budget = (usual.agg(F.sum("payment_value")).first()[0] or 0.0) / 2
+    # Ratios that are not on offer still name their routes.
+    offered = F.when(F.col("ratio").isin(*[float(r) for r in ratios]), F.col("payment_value"))
+    return choose_within_budget(options.withColumn("payment_value", offered), "route_code_2", budget).select(
+        "route_code_2", "ratio", "payment_value", "saved_minutes")
+
+
 def stage_strata_single_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct eligible stages of the single-sheet roster, sorted for randomisation."""
     return ps.single_sheet_stage_strata(read_table(spark, tables_dir, "route_roster"))

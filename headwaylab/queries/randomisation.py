@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headwaylab.operators import assignment as asg
+from headwaylab.operators.balance import draw_balanced
 from headwaylab.operators.common import number_rows, ordered_text
 from headwaylab.operators.roster import staged_stage_strata
 from headwaylab.plans import payment_schedule as ps
@@ -72,6 +73,23 @@ def randomise_two_sheet_round(spark: SparkSession, tables_dir: str, seed: int =
     return _randomise(spark, stages, "randomise_two_sheet_round", seed)
 
 
+def balanced_treatment_draw(spark: SparkSession, tables_dir: str, seed: int = asg.STUDY_SEED) -> DataFrame:
+    """A round's randomisation in which both groups are also alike in headways, fares and routes."""
+    stats, roster = tables(spark, tables_dir, "headway_stats", "route_roster")
+    known = ps.single_sheet_route_hourly(stats, roster).groupBy("branch_code").agg(
+        F.avg("mean_oaf").alias("_headway"),
+        F.max("route_fare").cast("double").alias("_fare"),
+        F.count_distinct("route_code").alias("_routes"),
+    )
+    stages, rejected = asg.accept_unique_keys(ps.single_sheet_stage_strata(roster), ["branch_code"])
+    out_dir = new_run_dir(spark, "balanced_treatment_draw")
+    stages.join(known, "branch_code", "left").write.parquet(f"{out_dir}/units")
+    units = spark.read.parquet(f"{out_dir}/units")
+    drawn = draw_balanced(units, ["strata"], ["branch_code"], ["_headway", "_fare", "_routes"], seed)
+    groups = asg.label_groups(drawn).select(*rnd.ROSTER_UNIT_COLUMNS, "group", "imbalance")
+    return rnd.write_assignment(spark, groups, rejected, out_dir)
+
+
 def unit_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrolment keys found on more than one row, with how their rows differ."""
     enrolled = read_table(spark, tables_dir, "enrolled_stages")
