@@ -52,7 +52,7 @@ def test_every_operator_takes_odd_and_empty_tables(spark):
         langs = language_ppm.learn_languages(docs.withColumn("lang", F.lit("xx")))
         results = [
             quality_ranking.score_quality(docs, ranking), repeated_lines.delete_repeated_passages(docs),
-            kneser_ney.score_texts(docs, kneser_ney.learn_pairs(docs)), benchmark_overlap.mark_benchmark(docs, items),
+            kneser_ney.score_texts(docs, kneser_ney.learn(docs)), benchmark_overlap.mark_benchmark(docs, items),
             language_ppm.predict_language(docs, langs), piece_encoding.encode_pieces(docs, vocabulary),
             licences.find_licences(docs, known), line_quality.text_counts(line_quality.clean_lines(docs)),
             main_text.extract_main_text(docs.withColumn("url", F.lit(None).cast("string")), html="text"),
@@ -168,17 +168,52 @@ def test_benchmark_windows(spark):
     assert rows[0][1][passage["start"] : passage["end"]] == "ONE, two three-four five six seven eight nine ten"
 
 
-def test_pair_model_chances_add_up_and_use_context(spark):
-    docs = documents(spark, [(i, "the cat sat on the mat\nthe dog sat") for i in range(9)] + [(10, "a cat ran"), (11, None)])
-    model = kneser_ney.learn_pairs(docs)
-    vocabulary = "the cat sat on mat dog a ran".split()
-    scores = kneser_ney.score_texts(documents(spark, [(i, w) for i, w in enumerate([*vocabulary, "unseen"])]), model)
-    ends = {r["text"]: r["score"] for r in scores.collect()}
-    assert all(np.isfinite(x) and x < 0 for x in ends.values()) and ends["the"] > ends["unseen"]
-    assert (model.tokens, model.distinct) == (9 * 10 + 4 + 1, 9)
-    first = kneser_ney.score_texts(documents(spark, [(1, "the cat sat"), (2, "sat cat the")]), model).collect()
-    by_id = {r["doc_id"]: r for r in first}
-    assert by_id[1]["score"] > by_id[2]["score"] and by_id[1]["base_score"] == pytest.approx(by_id[2]["base_score"])
+def plain_chances(texts):
+    """The chance of a word after two others by the same formulas, counted with dictionaries."""
+    texts = [[None, *WORD.findall((t or "").translate(LOWER)), None] for t in texts]
+    runs = Counter(tuple(t[i : i + 3]) for t in texts for i in range(len(t) - 2))
+    pairs = Counter(r[1:] for r in runs) + Counter(tuple(t[:2]) for t in texts)
+    words = Counter(p[1] for p in pairs)
+    levels = []
+    for counts in (words, pairs, runs):
+        below, after = kneser_ney.discounts(*[sum(c == n for c in counts.values()) for n in (1, 2, 3, 4)]), defaultdict(list)
+        for key, n in counts.items():
+            after[key[:-1] if isinstance(key, tuple) else ()].append(n)
+        levels.append((counts, below, after))
+
+    def chance(*run):
+        counts, below, after = levels[len(run) - 1]
+        shorter = chance(*run[1:]) if len(run) > 1 else 1 / (len(words) + 1)
+        seen = after.get(run[:-1])
+        if not seen:
+            return shorter
+        n = counts[run if len(run) > 1 else run[0]]
+        return (max(n - below[min(n, 3)], 0) + sum(below[min(c, 3)] for c in seen) * shorter) / sum(seen)
+
+    return chance, words
+
+
+@pytest.mark.parametrize("per_part", [2_000_000, 50])
+def test_language_model_equals_a_plain_one(spark, per_part):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices("The cat sat on the mat a dog ran far".split(), k=rng.randrange(12))) for _ in range(60)]
+    texts += [None, "", "one", "the the the the the", "the cat sat " * 300, texts[0], texts[0]]
+    chance, words = plain_chances(texts)
+    for run in (("the", "cat"), (None,), ("never", "seen"), (None, "one")):
+        assert sum(chance(*run, w) for w in [*words, "unseen"]) == pytest.approx(1)
+    model = kneser_ney.learn(documents(spark, list(enumerate(texts))), tokens_per_part=per_part)
+    tries = [*texts, "unseen words here", "dog unseen the cat", "far far away on the mat", "One"]
+    for r in kneser_ney.score_texts(documents(spark, list(enumerate(tries))), model).collect():
+        words = [None, *WORD.findall((r["text"] or "").translate(LOWER)), None]
+        expected = sum(np.log10(chance(*words[max(i - 2, 0) : i + 1])) for i in range(1, len(words)))
+        assert r["score"] == pytest.approx(expected, rel=1e-9), r["text"]
+        assert r["n_tokens"] == len(words) - 1
+
+
+def test_language_model_without_texts_to_learn_from(spark):
+    model = kneser_ney.learn(documents(spark, ODD[:0]))
+    [row] = kneser_ney.score_texts(documents(spark, [(1, "two words")]), model).collect()
+    assert (row["n_tokens"], row["n_known"]) == (3, 0) and np.isfinite(row["score"])
 
 
 def test_language_code_lengths_are_chances():
