@@ -1,8 +1,8 @@
 """Counts by hash in the cluster's shared folder, memory-mapped by workers.
 
 A table is cut into parts by a rule of its caller.  A part is one file, sorted by
-hash.  The upper 16 bits of a hash lead to a short run of rows, the next 32 are
-compared, so a missing key is taken for another about once in a hundred million
+hash.  The upper 14 bits of a hash lead to a short run of rows, the next 32 are
+compared, so a missing key is taken for another about once in fifty million
 lookups.  Most counts fit a byte; larger ones stand apart.
 """
 
@@ -16,10 +16,15 @@ import pyarrow as pa
 
 from headwaylab.llm.mapped import map_column, write_column
 
-_RUNS = 1 << 16
+_RUN_BITS = 14
+_RUNS = 1 << _RUN_BITS
 _LARGE = 255
 
 
+def _compared(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(32 - _RUN_BITS)).astype(np.uint32)
+
+
 def pack(columns: Sequence[np.ndarray]) -> bytes:
     """Equally long columns of whole numbers from 0, the first ascending, as compressed bytes."""
     planes, widths = [], []
@@ -52,7 +57,7 @@ def write_part(folder: str, name: str, part: int, hashes: np.ndarray, columns: S
     """Write the rows of one part; ``hashes`` must not repeat."""
     order = np.argsort(hashes)
     hashes = hashes[order]
-    runs = np.searchsorted(hashes >> np.uint64(48), np.arange(_RUNS + 1, dtype=np.uint64))
+    runs = np.searchsorted(hashes >> np.uint64(64 - _RUN_BITS), np.arange(_RUNS + 1, dtype=np.uint64))
     large, small = [], []
     for column in columns:
         values = column[order].astype(np.int64)
@@ -60,7 +65,7 @@ def write_part(folder: str, name: str, part: int, hashes: np.ndarray, columns: S
         large += [at, values[at]]
         small.append(np.minimum(values, _LARGE).astype(np.uint8))
     sizes = np.array([len(hashes), *[len(x) for x in large[::2]]], np.int64)
-    keys = (hashes >> np.uint64(16)).astype(np.uint32)
+    keys = _compared(hashes)
     sections = [sizes, *large, runs.astype(np.uint32), keys, *small]
     write_column(folder, name, part, np.concatenate([np.ascontiguousarray(x).view(np.uint8) for x in sections]))
 
@@ -80,8 +85,8 @@ class _Part:
         self.small = [take(rows, np.uint8) for _ in range(columns)]
 
     def find(self, hashes: np.ndarray) -> list[np.ndarray]:
-        run = (hashes >> np.uint64(48)).astype(np.int64)
-        key = (hashes >> np.uint64(16)).astype(np.uint32)
+        run = (hashes >> np.uint64(64 - _RUN_BITS)).astype(np.int64)
+        key = _compared(hashes)
         low, end = self.runs[run].astype(np.int64), self.runs[run + 1].astype(np.int64)
         high, last = end, len(self.keys) - 1
         while (low < high).any():

@@ -32,9 +32,9 @@ from headwaylab.llm.mapped import SortedTable, new_folder, write_column
 END = np.uint64(0)
 CHARS_PER_WORD_PART = 32_000_000
 #: Words of the corpus whose runs or pairs share a part.
-TOKENS_PER_PART = 2_000_000
+TOKENS_PER_PART = 1_000_000
 #: Words whose runs are counted in one go before they are sent on.
-TOKENS_PER_BLOCK = 3_000_000
+TOKENS_PER_BLOCK = 2_000_000
 #: Summaries of parts are added up in this many tasks.
 SUMMARY_PARTS = 64
 
@@ -70,13 +70,15 @@ def _share(*places: np.ndarray) -> np.ndarray:
 def _summed(columns: Sequence[np.ndarray], keys: int) -> list[np.ndarray]:
     """Rows with equal ``keys`` first columns made one, the other columns added up; sorted by key."""
     order = np.lexsort(columns[keys - 1 :: -1])
+    if not len(order):
+        return list(columns)
     columns = [c[order] for c in columns]
     new = np.zeros(len(order), bool)
     new[:1] = True
     for c in columns[:keys]:
         new[1:] |= c[1:] != c[:-1]
     first = np.flatnonzero(new)
-    return [c[first] for c in columns[:keys]] + [np.add.reduceat(c, first) for c in columns[keys:]]
+    return [c[first] for c in columns[:keys]] + [np.add.reduceat(c, first, dtype=np.int64) for c in columns[keys:]]
 
 
 def _blocks(part: np.ndarray, columns: Sequence[np.ndarray]) -> Iterator[dict]:
@@ -275,11 +277,13 @@ def learn(docs: DataFrame, text: str = "text", tokens_per_part: int = TOKENS_PER
         middle, first, last, counts = _merged(table, 3)
         inside = first > 0
         # Before the first word of a text stands nothing that could differ: its pair keeps its count.
-        ahead = _followers([middle, last], np.where(inside, 1, counts))
+        ahead = _summed(_followers([middle, last], np.where(inside, 1, counts)), 2)
         middle, first, last, counts = (x[inside] for x in (middle, first - 1, last, counts))
         if len(counts):
             write_part(folder, "runs", part, _code(first, middle, last), [counts])
-        pairs = _summed(_together(_facts([first, middle], counts), ahead), 2)
+        begun = _summed(_facts([first, middle], counts), 2)
+        del middle, first, last, inside
+        pairs = _summed(_together(begun, ahead), 2)
         rows = [*_blocks(places.part(pairs[0], _share(pairs[1])), pairs), _summary(part, RUNS, counts)]
         return pa.Table.from_pylist(rows, schema=_BLOCKS)
 
