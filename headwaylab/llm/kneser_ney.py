@@ -32,7 +32,7 @@ from headwaylab.llm.mapped import SortedTable, new_folder, write_column
 END = np.uint64(0)
 CHARS_PER_WORD_PART = 32_000_000
 #: Words of the corpus whose runs or pairs share a part.
-TOKENS_PER_PART = 1_000_000
+TOKENS_PER_PART = 500_000
 #: Words whose runs are counted in one go before they are sent on.
 TOKENS_PER_BLOCK = 2_000_000
 #: Summaries of parts are added up in this many tasks.
