@@ -32,12 +32,15 @@ def repair_route_codes(typed: DataFrame, known: DataFrame, largest: int = 2) ->
     counts the typed rows.
 
     Codes meet where they have a shortened form in common, never all with all.
+    Forms are compared by their hashes; the distance then sorts out false matches.
     """
     codes = known.select(F.col("route_code").alias("code")).where("code <> ''").distinct()
     wrong = typed.where("route_code <> ''").groupBy(F.col("route_code").alias("typed_code")).agg(F.count("*").alias("departures"))
     wrong = wrong.join(codes, F.col("typed_code") == F.col("code"), "left_anti")
-    index = codes.select("code", F.explode(shortened(F.col("code"), largest)).alias("form"))
-    pairs = wrong.select("typed_code", F.explode(shortened(F.col("typed_code"), largest)).alias("form")).join(index, "form")
+    forms = F.explode(F.transform(shortened(F.col("code"), largest), lambda form: F.xxhash64(form))).alias("form")
+    # Each code has hundreds of forms, which its table's size doesn't tell: sent to every task they would fill the driver.
+    index = codes.repartition("code").select("code", forms).hint("merge")
+    pairs = wrong.select(F.col("typed_code").alias("code")).select(F.col("code").alias("typed_code"), forms).join(index, "form")
     near = pairs.select("typed_code", "code").distinct().withColumn("distance", F.levenshtein("typed_code", "code", largest))
     near = near.where("distance >= 0").groupBy("typed_code", "distance").agg(F.count("*").alias("candidates"), F.min("code").alias("code"))
     best = near.groupBy("typed_code").agg(F.min(F.struct("distance", "candidates", "code")).alias("best"))

@@ -85,3 +85,11 @@ def test_repaired_codes_equal_a_comparison_with_all(spark, largest):
         expected.add((t, best[0] if len(best) == 1 else None, near[0][0] if near else None, len(best), typed.count(t)))
     out = repair_route_codes(*(spark.createDataFrame([(x,) for x in codes], "route_code string") for codes in (typed, known)), largest)
     assert {tuple(r) for r in out.collect()} == expected
+
+
+def test_forms_of_codes_are_not_sent_to_every_task(spark, capsys):
+    """A small table of codes has hundreds of times as many shortened forms."""
+    codes = spark.createDataFrame([("ndej_zant",), ("kol",)], "route_code string")
+    repair_route_codes(codes, codes).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [form#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
