@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headwaylab.operators.assignment import STUDY_SEED, draw_half
+from headwaylab.operators.assignment import STUDY_SEED, draw_half, rank_half
 
 # Draws to choose from.  The best of 1000 is among the best 2% of all possible
 # draws but for one seed in 500 million.
@@ -41,16 +41,19 @@ def draw_balanced(units: DataFrame, stratum: Sequence[str], key: Sequence[str],
                   seed: int = STUDY_SEED, draws: int = DRAWS) -> DataFrame:
     """Mark half of each stratum ``_treated``, by the most balanced of many draws.
 
-    Each draw is one of :func:`~headwaylab.operators.assignment.draw_half`.  Its
+    Each draw is one of :func:`~headwaylab.operators.assignment.draw_half`; the
+    many draws spread the work, so each ranks its strata whole.  Its
     ``imbalance`` is the sum over ``measures`` of the squared difference between
     the groups' means, in standard deviations; null, and last choice, where a
     group is empty.  Keys must be unique.  The measures are dropped.
     """
     scaled = _standardise(units, measures)
-    tries = scaled.withColumn("_try", F.explode(F.sequence(F.lit(1), F.lit(draws)).cast("array<string>")))
     by = ["_try", *stratum]
+    # Spread the few units before each becomes ``draws`` rows.
+    spread = scaled.select(*stratum, *key, *measures).repartition(int(units.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tries = spread.withColumn("_try", F.explode(F.sequence(F.lit(1), F.lit(draws)).cast("array<string>")))
     treated = F.col("_treated")
-    sums = draw_half(tries.select(*by, *key, *measures), by, key, seed).groupBy("_try").agg(
+    sums = rank_half(tries.repartition(*by), by, key, seed).groupBy("_try").agg(
         F.count_if(treated).alias("_t"), F.count_if(~treated).alias("_c"),
         *[F.sum(F.when(treated, F.col(m))).alias(f"_t_{i}") for i, m in enumerate(measures)],
         *[F.sum(F.when(~treated, F.col(m))).alias(f"_c_{i}") for i, m in enumerate(measures)],

@@ -5,6 +5,7 @@ import statistics
 
 import pytest
 
+from headwaylab.operators.assignment import draw_half, rank_half
 from headwaylab.operators.balance import draw_balanced
 from headwaylab.operators.budget import choose_within_budget
 from headwaylab.queries.payments import round_cost_by_settings, targets_within_budget
@@ -92,3 +93,16 @@ def test_targets_of_a_round_keep_to_the_budget(spark):
     assert 0 < sum(r.payment_value for r in got) <= sum(usual) / 2
     assert all(r.ratio is None or r.payment_value == costs[r.route_code_2, r.ratio] for r in got)
     assert all(r.payment_value == 0 for r in targets_within_budget(spark, folder, budget=0).collect())
+
+
+def test_ranking_whole_strata_treats_the_same_units(spark):
+    rows = [(f"s{i}", None if i % 7 == 0 else str(i % 40)) for i in range(500)]
+    units = spark.createDataFrame(rows, "code string, strata string")
+    treated = [{r.code for r in draw(units, ["strata"], ["code"], 5).collect() if r._treated} for draw in (draw_half, rank_half)]
+    assert treated[0] == treated[1] and 230 < len(treated[0]) < 270
+
+
+def test_draws_are_scored_without_a_join(spark, capsys):
+    units = spark.createDataFrame([("s", "A")], "code string, strata string")
+    rank_half(units, ["strata"], ["code"]).explain()
+    assert "Join" not in capsys.readouterr().out
