@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +19,9 @@ from headwaylab.operators.headways import in_window
 # Relabellings drawn for the effect test.  The share found strays from the true
 # one by 0.005 at most as a standard error, so by 0.02 about once in 15,000 runs.
 DRAWS = 10_000
+# Stages that one block shuffles, about, and relabellings that it makes in one go.
+BLOCK_STAGES = 1_000
+DRAWS_AT_ONCE = 500
 # Effects and variances closer than this are equal; sums differ in their last digits.
 TOLERANCE = 1e-9
 
@@ -51,35 +55,65 @@ def compare_arms(stages: DataFrame) -> DataFrame:
     ).withColumn("difference", F.col("treated_mean") - F.col("control_mean"))
 
 
+def _drawn_sums(seed: int, draws: int, stratum: int, block: int, sizes: list[int], treated: int,
+                values: list[float]) -> list[float]:
+    """Sum of the treated stages' values in one block of a stratum, for each draw.
+
+    All blocks of a stratum find the same split of its treated stages over the
+    blocks, as a draw without replacement gives it; each then picks its own.
+    """
+    start = [seed % 2**64, stratum % 2**64]
+    split = np.random.default_rng(start).multivariate_hypergeometric(sizes, treated, size=draws, method="marginals")
+    picks, own = split[:, block], np.random.default_rng([*start, block + 1])
+    sums = []
+    for first in range(0, draws, DRAWS_AT_ONCE):
+        chosen = picks[first:first + DRAWS_AT_ONCE]
+        shuffled = own.permuted(np.tile(np.array(values, dtype=float), (len(chosen), 1)), axis=1)
+        shuffled[np.arange(len(values)) >= chosen[:, None]] = 0.0
+        sums += shuffled.sum(axis=1).tolist()
+    return sums
+
+
 def effect_test(stages: DataFrame, seed: int = STUDY_SEED, draws: int = DRAWS) -> DataFrame:
     """Overall effect on ``value`` and the share of chance assignments as extreme.
 
     The effect is the mean of the strata's differences, weighted by their
     stages; strata without both groups don't count.  Chance assignments keep
-    each stratum's number of treated stages.  Each ranks the stages by a hash
-    of seed, draw and stage code, so that rows may come in any order.  Draw 0
-    is the real assignment.
+    each stratum's number of treated stages.  A stratum is cut into blocks by
+    stage code; each block draws its share of every relabelling on its own
+    (:func:`_drawn_sums`), so that rows may come in any order and only sums per
+    block and draw are shuffled.  Draw 0 is the real assignment.
     """
-    stratum = Window.partitionBy("strata")
-    treated = F.col("group") == TREATMENT
+    stratum, treated = Window.partitionBy("strata"), F.col("group") == TREATMENT
     counted = stages.withColumns({
         "_stages": F.count(F.lit(1)).over(stratum),
         "_treated": F.count(F.when(treated, 1)).over(stratum),
     }).where((F.col("_treated") > 0) & (F.col("_treated") < F.col("_stages")))
 
-    drawn = counted.withColumn("_draw", F.explode(F.sequence(F.lit(0), F.lit(draws))))
-    shuffled = Window.partitionBy("_draw", "strata").orderBy(
-        F.xxhash64(F.lit(seed), "_draw", "branch_code"), "branch_code"
+    block = F.pmod(F.xxhash64("branch_code"), F.ceil(F.col("_stages") / F.lit(BLOCK_STAGES)))
+    blocks = counted.groupBy("strata", "_stages", "_treated", block.alias("_block")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count(F.when(treated, 1)).alias("_t"),
+        F.sum(F.when(treated, F.col("value")).otherwise(0.0)).alias("_real"),
+        F.sum("value").alias("_total"),
+        F.sort_array(F.collect_list(F.struct("branch_code", F.coalesce("value", F.lit(0.0)).alias("value")))).alias("_members"),
+    )
+    sizes = F.sort_array(F.collect_list(F.struct("_block", "_n")).over(stratum))
+    blocks = blocks.withColumn("_sizes", sizes).repartition(
+        int(stages.sparkSession.conf.get("spark.sql.shuffle.partitions")), "strata", "_block"
+    )
+    sums = F.udf(lambda *block: _drawn_sums(seed, draws, *block), "array<double>")(
+        F.xxhash64("strata"), F.array_position("_sizes", F.struct("_block", "_n")) - 1,
+        F.col("_sizes._n"), "_treated", F.col("_members.value"),
     )
-    drawn = drawn.withColumn("_rank", F.row_number().over(shuffled))
-    chosen = F.when(F.col("_draw") == 0, treated).otherwise(F.col("_rank") <= F.col("_treated"))
-    part = F.when(chosen, F.col("value") / F.col("_treated")).otherwise(
-        -F.col("value") / (F.col("_stages") - F.col("_treated"))
+    drawn = blocks.select(
+        "_stages", "_treated", "_n", "_t", "_total", F.posexplode(F.concat(F.array("_real"), sums)).alias("_draw", "_sum")
     )
+    difference = F.col("_sum") / F.col("_treated") - (F.col("_total") - F.col("_sum")) / (F.col("_stages") - F.col("_treated"))
     effects = drawn.groupBy("_draw").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count(F.when(treated, 1)).alias("_t"),
-        (F.sum(part * F.col("_stages")) / F.count(F.lit(1))).alias("_effect"),
+        F.sum("_n").alias("_n"),
+        F.sum("_t").alias("_t"),
+        (F.sum(difference * F.col("_stages")) / F.sum("_n")).alias("_effect"),
     )
     real = F.col("_draw") == 0
     # One number per draw: the list is as long as ``draws``.

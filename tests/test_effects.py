@@ -3,6 +3,7 @@
 import glob
 import itertools
 import os
+import statistics
 
 import pytest
 
@@ -112,3 +113,16 @@ def test_text_exports(spark):
     assert len(hourly) == payments.route_hourly_single_sheet(spark, folder).count() + 1
     assert not any(".0," in line for line in lines("merged_hourly"))
     assert lines("stage_strata")[0] == "taxi_park,stage,branch_code,strata"
+
+
+def test_relabellings_of_a_stratum_of_several_blocks(spark, capsys):
+    """Made-up values with a known spread; the share follows the normal distribution closely."""
+    n = effects.BLOCK_STAGES * 5 // 2
+    rows = [(f"s{i}", "A", "Treatment" if i % 2 else "Control", i * 7919 % n / n + (i % 2) * 0.02) for i in range(n)]
+    tested = effects.effect_test(spark.createDataFrame(rows, STAGE))
+    got = tested.first()
+    values = [r[3] for r in rows]
+    error = 2 * statistics.stdev(values) / n ** 0.5
+    assert got.p_value == pytest.approx(2 * (1 - statistics.NormalDist().cdf(abs(got.effect) / error)), abs=0.02)
+    tested.explain()
+    assert not [line for line in capsys.readouterr().out.splitlines() if "Window [" in line and "_draw" in line]
