@@ -121,3 +121,21 @@ def test_payment_terms_reach_the_job_and_slices_change_nothing(spark):
     # Twice the seats, but for the rounding to whole ones.
     assert all(abs(larger[r][0] - 2 * value) <= fare for r, (value, fare) in usual.items())
     assert sum(v for v, _ in larger.values()) > sum(v for v, _ in usual.values()) > 0
+
+
+def test_departures_are_sorted_and_shuffled_once(spark, capsys):
+    """Ids are ranked after the shuffle only, and gaps across slices need no join."""
+    raw = read_table(spark, data_dir("odd"), "departures")
+    dep.latest_versions(raw).explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
+    dep.headway_gaps(dep.standardise(raw)).explain()
+    assert "Join" not in capsys.readouterr().out
+
+
+def test_larger_tables_are_merged_by_more_tasks(spark, monkeypatch):
+    used, merge = [], dep.latest_versions
+    monkeypatch.setattr(dep, "latest_versions", lambda rows, tasks: used.append(tasks) or merge(rows, tasks))
+    monkeypatch.setattr(departures, "SORTED_BYTES", 1000)
+    got = departures.departures_latest_version(spark, data_dir("odd"))
+    assert used[0] > 8
+    assert_same_rows(got.collect(), merge(read_table(spark, data_dir("odd"), "departures")).collect())
