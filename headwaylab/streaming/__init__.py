@@ -1,6 +1,7 @@
 """Structured Streaming jobs over departure uploads."""
 
 from headwaylab.streaming.departures import (
+    BACKLOG_BYTES,
     compact_departures,
     compact_summary,
     read_current_departures,
@@ -11,6 +12,7 @@ from headwaylab.streaming.departures import (
 )
 
 __all__ = [
+    "BACKLOG_BYTES",
     "compact_departures",
     "compact_summary",
     "read_current_departures",
