@@ -139,3 +139,32 @@ def test_larger_tables_are_merged_by_more_tasks(spark, monkeypatch):
     got = departures.departures_latest_version(spark, data_dir("odd"))
     assert used[0] > 8
     assert_same_rows(got.collect(), merge(read_table(spark, data_dir("odd"), "departures")).collect())
+
+
+def made_up_uploads(spark, folder):
+    """Two routes in several spellings, with ties, corrected and repeated records, and some without a route."""
+    codes = ["trunk-a", " TRUNK_A", "side", None, "trunk_a"]
+    rows = [rec(i, codes[i % 5], (i * 37) % 2880 + i % 7 / 60) for i in range(600)]
+    rows += rows[:40] + [rec(i, "side", i * 11, 9000) for i in range(0, 600, 25)]
+    frame(spark, rows).write.parquet(f"{folder}/departures.parquet")
+    return str(folder)
+
+
+def test_quiet_routes_are_moved_once_for_their_versions_and_once_for_their_headways(spark, tmp_path, capsys):
+    departures.departure_headway_summary(spark, made_up_uploads(spark, tmp_path)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize("most", [0, 200, 10_000])
+def test_summary_does_not_depend_on_which_routes_are_busy(spark, tmp_path, monkeypatch, most):
+    folder = made_up_uploads(spark, tmp_path)
+    raw = read_table(spark, folder, "departures")
+    monkeypatch.setattr(dep, "QUIET_ROWS", most)
+    monkeypatch.setattr(departures, "SORTED_BYTES", 100)
+    assert len(dep.busy_classes(raw)) == {0: 3, 200: 1, 10_000: 0}[most]
+    gaps = brute_gaps(dep.split_usable(dep.standardise(dep.latest_versions(raw)))[0])
+    p25, p50, p75 = (F.percentile("headway_min", q) for q in (0.25, 0.5, 0.75))
+    expected = gaps.groupBy("route_code", F.col("hour").alias("hr")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("headway_min").alias("mean"), (p75 - p25).alias("iqr"),
+        p25.alias("p25"), p50.alias("p50"), p75.alias("p75"))
+    assert_same_rows(departures.departure_headway_summary(spark, folder).collect(), expected.collect())
