@@ -168,3 +168,13 @@ def test_summary_does_not_depend_on_which_routes_are_busy(spark, tmp_path, monke
         F.count(F.lit(1)).alias("n"), F.avg("headway_min").alias("mean"), (p75 - p25).alias("iqr"),
         p25.alias("p25"), p50.alias("p50"), p75.alias("p75"))
     assert_same_rows(departures.departure_headway_summary(spark, folder).collect(), expected.collect())
+
+
+def test_drift_report_uses_the_summary_that_moves_quiet_routes_once(spark, tmp_path, capsys):
+    folder = made_up_uploads(spark, tmp_path)
+    delivered = [("Park", "12: Alpha", "side", "NAME", 9, 2, 5.0, 1.0, 4.5, 5.0, 5.5)]
+    spark.createDataFrame(delivered, SCHEMAS["headway_stats"]).write.parquet(f"{folder}/headway_stats.parquet")
+    report = departures.headway_summary_drift(spark, folder)
+    report.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") <= 5
+    assert {r.coverage for r in report.collect()} == {"both", "departures_only"}
